@@ -14,7 +14,7 @@ from churnscope.plans.models import DEFAULT_SEED, _model_path, default_model_dir
 from churnscope.plans.profiles import profiles_table
 from churnscope.plans.warehouse import latest_churn_predictions
 from churnscope.session import job_dir
-from churnscope.sources.sinks import write_report
+from churnscope.sources.sinks import publish_report, write_report
 from churnscope.sources.warehouse import read_table
 
 
@@ -29,41 +29,37 @@ def scored_profiles(spark: SparkSession, location: str) -> DataFrame:
 
 def executive_overview(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 01: five headline figures."""
-    return _maybe_write(E.executive_overview(scored_profiles(spark, location)), out)
+    return _publish(spark, E.executive_overview(scored_profiles(spark, location)), out, "01_executive_overview")
 
 
 def segment_churn_analysis(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 02: churn, charges, score and tenure per segment and contract."""
-    return _maybe_write(E.segment_churn_analysis(scored_profiles(spark, location)), out)
+    return _publish(spark, E.segment_churn_analysis(scored_profiles(spark, location)), out, "02_segment_churn_analysis")
 
 
 def cluster_profile(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 03: size, churn, charges, tenure and score per segment."""
-    return _maybe_write(E.cluster_profile(scored_profiles(spark, location)), out)
+    return _publish(spark, E.cluster_profile(scored_profiles(spark, location)), out, "03_kmeans_segments")
 
 
 def cumulative_lift(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 05: churn rate and cumulative lift per score decile."""
-    return _maybe_write(E.cumulative_lift(scored_profiles(spark, location)), out)
+    return _publish(spark, E.cumulative_lift(scored_profiles(spark, location)), out, "05_decile_lift")
 
 
 def campaign_list(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 06: the riskiest fifth of customers for the retention campaign."""
-    result = E.campaign_list(scored_profiles(spark, location))
-    if out:
-        write_report(result, out, single_file=False)
-    return result
+    return _publish(spark, E.campaign_list(scored_profiles(spark, location)), out, "06_retention_campaign_list", False)
 
 
 def churn_drivers(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 07: churn rate and ratio to the overall rate for six risk cohorts."""
-    return _maybe_write(E.churn_drivers(scored_profiles(spark, location)), out)
+    return _publish(spark, E.churn_drivers(scored_profiles(spark, location)), out, "07_churn_drivers")
 
 
-def _maybe_write(df: DataFrame, out: str | None) -> DataFrame:
-    if out:
-        write_report(df, out)
-    return df
+def _publish(spark: SparkSession, df: DataFrame, out: str | None, name: str, single_file: bool = True) -> DataFrame:
+    """Write one dashboard export as CSV (default: a fresh folder under the shared folder)."""
+    return publish_report(df, out or f"{job_dir(spark, 'dashboard', unique=True)}/{name}", single_file)
 
 
 def export_dashboard_reports(

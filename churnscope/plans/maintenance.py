@@ -192,10 +192,7 @@ def load_customer_segments_into(
     table is left as it was.
     """
     table = VersionedTable(spark, table_path)
-    current = table.read(CUSTOMER_SEGMENTS)
-    if current is None:
-        initial = seed_table if seed_table is not None else spark.createDataFrame([], CUSTOMER_SEGMENTS)
-        current = table.commit(initial.select(*[f.name for f in CUSTOMER_SEGMENTS.fields]), {"created": True})
+    current = ensure_segment_table(spark, table_path, seed_table)
     check = batch.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("customer_id").alias("ids"),
@@ -251,10 +248,15 @@ def refresh_feature_table(
     current = table.read(fresh.schema)
     if current is None:
         return table.commit(fresh, {"as_of": as_of.isoformat(), "changed": "all"})
-    changed = fresh.exceptAll(current)
-    unchanged = current.join(changed.select("customer_id"), "customer_id", "left_anti").join(
-        fresh.select("customer_id"), "customer_id", "left_semi"
-    )
+    # compare each fresh row with the stored row of the same customer
+    values = [c for c in fresh.columns if c != "customer_id"]
+    stored = current.select("customer_id", *[F.col(c).alias(f"_old_{c}") for c in values])
+    paired = fresh.join(stored, "customer_id", "left")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    changed = paired.filter(~same).select(*fresh.columns)
+    unchanged = paired.filter(same).select("customer_id", *[F.col(f"_old_{c}").alias(c) for c in values])
     merged = unchanged.unionByName(changed)
     return table.commit(merged, {"as_of": as_of.isoformat()})
 
@@ -265,3 +267,13 @@ def refresh_feature_base_incremental(
     """Run the scheduled feature refresh once at ``as_of`` against the maintained table."""
     path = table or f"{job_dir(spark, 'feature_table')}/{_slug(location)}"
     return refresh_feature_table(spark, path, location, as_of)
+
+
+def ensure_segment_table(spark: SparkSession, table_path: str, seed_table: DataFrame | None = None) -> DataFrame:
+    """Create the segment table when absent (empty, or from ``seed_table``) and return it."""
+    table = VersionedTable(spark, table_path)
+    current = table.read(CUSTOMER_SEGMENTS)
+    if current is not None:
+        return current
+    initial = seed_table if seed_table is not None else spark.createDataFrame([], CUSTOMER_SEGMENTS)
+    return table.commit(initial.select(*[f.name for f in CUSTOMER_SEGMENTS.fields]), {"created": True})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.constants import AS_OF
 from churnscope.operators import reports, rollups, scores
 from churnscope.operators.evaluation import auc_by_group, retention_lift as _retention_lift
-from churnscope.sources.sinks import write_json_record, write_report, write_table
+from churnscope.sources.sinks import publish_report, write_json_record, write_report, write_table
 from churnscope.sources.warehouse import read_table, read_warehouse
 from churnscope.session import job_dir
 
@@ -59,32 +59,36 @@ def assign_risk_tiers(spark: SparkSession, location: str) -> DataFrame:
     return scores.assign_risk_tiers(latest_churn_predictions(spark, location))
 
 
-def customer_360(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
-    """Features, current score, tier and segment in one row per customer."""
-    wide = scores.customer_360(
+def customer_360_view(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Features, current score, tier and segment per customer, as a lazy plan."""
+    return scores.customer_360(
         feature_table(spark, location, as_of),
         latest_churn_predictions(spark, location),
         read_table(spark, location, "customer_segments"),
     )
-    return write_table(wide, out) if out else wide
+
+
+def customer_360(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
+    """Write the wide customer table (features, score, tier, segment) and return it."""
+    path = out or f"{job_dir(spark, 'customer_360', unique=True)}/customer_360"
+    return write_table(customer_360_view(spark, location, as_of), path)
 
 
 def tier_churn_summary(spark: SparkSession, location: str) -> DataFrame:
     """Churn rate per current risk tier."""
-    return scores.tier_churn_summary(customer_360(spark, location))
+    return scores.tier_churn_summary(customer_360_view(spark, location))
 
 
 def inactive_customer_list(spark: SparkSession, location: str) -> DataFrame:
     """Open customers idle for over 30 days, with score and segment."""
-    return scores.inactive_customers(customer_360(spark, location))
+    return scores.inactive_customers(customer_360_view(spark, location))
 
 
 def report_churn_by_segment_contract(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Churn, charges and tenure per segment and contract type."""
+    """Churn, charges and tenure per segment and contract type, written as CSV."""
     result = reports.churn_by_segment_contract(feature_table(spark, location))
-    if out:
-        write_report(result, out)
-    return result
+    path = out or f"{job_dir(spark, 'reports', unique=True)}/churn_by_segment_contract"
+    return publish_report(result, path)
 
 
 def report_churn_by_risk_signal(spark: SparkSession, location: str) -> DataFrame:
@@ -140,9 +144,42 @@ def report_monthly_churn_trend(spark: SparkSession, location: str) -> DataFrame:
 def retention_lift(
     spark: SparkSession, location: str, value_per_churner: float = 1000.0, out: str | None = None
 ) -> DataFrame:
-    """Top-20% targeting versus random contact on the current scores."""
+    """Top-20% targeting versus random contact on the current scores, written as JSON."""
     _, scored = _scored_features(spark, location)
-    result = _retention_lift(scored, 0.2, value_per_churner)
-    if out:
-        write_json_record(result, out)
+    result = _retention_lift(scored, 0.2, value_per_churner).cache()
+    write_json_record(result, out or f"{job_dir(spark, 'retention_lift', unique=True)}/retention_lift")
     return result
+
+
+def warehouse_report_run(
+    spark: SparkSession, location: str, out: str | None = None, as_of: _dt.datetime = AS_OF
+) -> DataFrame:
+    """The warehouse script as one batch: feature view, segment table, five reports.
+
+    Stores and registers the feature table, makes sure the segment table
+    exists (a copy of ``customer_segments`` on first use), then writes the
+    segment-contract, risk-signal, segment, decile-lift and monthly-trend
+    reports as CSV under ``out``.  Every report reads the stored feature
+    table, so the roll-ups run once.  Returns one row per report.
+    """
+    from churnscope.plans.maintenance import ensure_segment_table
+
+    base = out or job_dir(spark, "warehouse_reports", unique=True)
+    features = build_feature_base(spark, location, as_of, f"{base}/churn_feature_base")
+    segments = ensure_segment_table(spark, f"{base}/customer_segments", read_table(spark, location, "customer_segments"))
+    latest = latest_churn_predictions(spark, location)
+    scored = features.select("customer_id", "churned").join(latest.select("customer_id", "churn_probability"), "customer_id")
+    written = {
+        "churn_by_segment_contract": reports.churn_by_segment_contract(features),
+        "churn_by_risk_signal": reports.churn_by_risk_signal(features),
+        "segment_summary": reports.segment_summary(segments, features),
+        "decile_lift": reports.decile_lift(features, scored),
+        "monthly_churn_trend": reports.monthly_churn_trend(
+            read_table(spark, location, "customers"), read_table(spark, location, "billing")
+        ),
+    }
+    rows = []
+    for name, df in written.items():
+        write_report(df, f"{base}/{name}")
+        rows.append((name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()))
+    return spark.createDataFrame(rows, "report string, path string, n_rows bigint")

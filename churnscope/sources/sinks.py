@@ -31,3 +31,18 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
 def write_json_record(df: DataFrame, path: str) -> None:
     """Write a one-row result as a single JSON document."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def publish_report(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Write a report as CSV and return it.
+
+    A single-file report is an aggregate of a handful of rows per group; it
+    is cached so the write and the caller's own use compute it once.  Large
+    lists (``single_file=False``) are written in parallel and not cached.
+    """
+    if not single_file:
+        write_report(df, path, single_file)
+        return df
+    cached = df.cache()
+    write_report(cached, path, single_file)
+    return cached
