@@ -74,7 +74,7 @@ def _estimator(kind: str, seed: int):
             minInstancesPerNode=5, seed=seed,
         )
     if kind == LOGISTIC:
-        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=200, regParam=1e-4, tol=1e-9)
+        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4, tol=1e-8)
     raise ValueError(kind)
 
 
@@ -86,7 +86,12 @@ def fit_model(train_encoded: DataFrame, stats: list, threshold: float | None, ki
     # assembled vectors instead of re-running the feature plan per pass
     data = assembler.transform(train_encoded.withColumn("label", F.col("churned").cast("double"))).select(
         "label", "features"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # one partition per core at least, so every pass of the solver uses all of them
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = _estimator(kind, seed).fit(data)
     finally:

@@ -7,7 +7,8 @@ partition is sorted locally, and a row's rank is the number of rows in
 earlier partitions (a table with one row per partition and group, tiny and
 bounded by the partition count) plus its position inside its own partition.
 Ties on the score are broken by a unique key, so equal scores still spread
-over partitions.
+over partitions.  The range-partitioned rows are checkpointed once, so the
+counts and the ranked rows are read from the same partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.session import ensure_checkpoint_dir
+
 _PID_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -42,6 +45,12 @@ def global_rank(
     keyed = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
         {"_pid": F.shiftright(F.col("_mid"), _PID_SHIFT)}
     ).withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid"), _PID_SHIFT))
+    # The partition counts and the rows must come from one evaluation: input
+    # read back from a shuffle has no fixed order, so a second evaluation could
+    # sample other range boundaries.  A reliable checkpoint in the shared
+    # folder pins the partitions, and survives the loss of an executor.
+    ensure_checkpoint_dir(df.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     # one row per (group, partition): rows of the group in that partition and
     # the position of its first row there
     stats = keyed.groupBy(*group_cols, "_pid").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,23 +62,27 @@ def _train_side(spark: SparkSession, location: str, seed: int):
     """Split, then fit the threshold and the statistics on the training side only."""
     clean = profiles_table(spark, location)
     split = M.holdout_split(clean, seed)
-    clean = clean.join(split, "customer_id")
+    # the threshold, the statistics and the fit all read these rows
+    clean = clean.join(split, "customer_id").persist(StorageLevel.MEMORY_AND_DISK)
     train_clean = clean.filter(F.col("split") == "train").drop("split")
     threshold = P.high_spender_threshold(train_clean)
     engineered = P.engineer_features(clean, threshold)
     train = engineered.filter(F.col("split") == "train").drop("split")
     test = engineered.filter(F.col("split") == "test").drop("split")
     stats = PP.fit_preprocessor(train).collect()
-    return train, test, stats, threshold
+    return train, test, stats, threshold, clean
 
 
 def _train(spark: SparkSession, location: str, kind: str, seed: int, model_dir: str | None) -> DataFrame:
-    train, test, stats, threshold = _train_side(spark, location, seed)
-    model = M.fit_model(PP.preprocess(train, stats), stats, threshold, kind, seed)
-    path = f"{model_dir or default_model_dir(spark, location)}/{kind}"
-    model.save(path)
-    scored = model.score(test).select("customer_id", F.col("churned").cast("int"), "churn_probability")
-    scored.write.mode("overwrite").parquet(f"{path}/test_scores")
+    train, test, stats, threshold, cached = _train_side(spark, location, seed)
+    try:
+        model = M.fit_model(PP.preprocess(train, stats), stats, threshold, kind, seed)
+        path = f"{model_dir or default_model_dir(spark, location)}/{kind}"
+        model.save(path)
+        scored = model.score(test).select("customer_id", F.col("churned").cast("int"), "churn_probability")
+        scored.write.mode("overwrite").parquet(f"{path}/test_scores")
+    finally:
+        cached.unpersist()
     return spark.read.parquet(f"{path}/test_scores")
 
 

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoint files are removed once the checkpointed data is out of use
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -50,11 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder and return it."""
-    base = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(f"{base}/rdd-checkpoints")
-    return base
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder: the session's, else one in the shared folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
 def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
