@@ -59,8 +59,13 @@ def _days_before(as_of: _dt.datetime, days: int):
 
 
 def distinct_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer_id (rows equal in customer_id are copies), categories canonical."""
-    return clean_categories(customers.dropDuplicates(["customer_id"]))
+    """One row per customer_id, categories canonical.
+
+    Rows equal in customer_id are exact copies, so a plain ``distinct``
+    removes them; it hashes whole rows, where keeping the first row per id
+    would need a sort-based aggregate for the text columns.
+    """
+    return clean_categories(customers.distinct())
 
 
 def latest_billing(billing: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
@@ -71,10 +76,13 @@ def latest_billing(billing: DataFrame, as_of: _dt.datetime | None = None) -> Dat
     """
     if as_of is not None:
         billing = billing.filter(F.col("updated_at") <= ts_literal(as_of))
-    values = ["monthly_charges", "total_charges", "contract_months_remaining", "updated_at"]
+    # rows equal in (customer_id, updated_at) are copies, so taking each value
+    # from the latest row column by column gives one consistent row; fixed-width
+    # buffers keep this a hash aggregate
+    values = ["monthly_charges", "total_charges", "contract_months_remaining"]
     return billing.groupBy("customer_id").agg(
-        F.max_by(F.struct(*values), F.col("updated_at")).alias("_latest")
-    ).select("customer_id", *[F.col(f"_latest.{c}").alias(c) for c in values])
+        *[F.max_by(c, "updated_at").alias(c) for c in values], F.max("updated_at").alias("updated_at")
+    )
 
 
 def support_rollup(tickets: DataFrame, as_of: _dt.datetime) -> DataFrame:

@@ -96,7 +96,8 @@ def explore_customer_profiles(
 
     The cleaned table is stored once and every profile reads the stored
     copy.  Stored model lift (the decile table and lift record of a training
-    run) is included when ``model_dir`` holds them.  Returns one row per
+    run) is included when ``model_dir`` (default: the location's model
+    folder) holds them.  Returns one row per
     written table with its row count.
     """
     base = out or job_dir(spark, "exploration", unique=True)
@@ -111,10 +112,10 @@ def explore_customer_profiles(
         "signal_lift": P.signal_lift(clean),
         "preview": P.preview(clean),
     }
-    if model_dir:
-        from churnscope.ml.artifacts import read_stored_results
+    from churnscope.ml.artifacts import read_stored_results
+    from churnscope.plans.models import default_model_dir
 
-        tables.update(read_stored_results(spark, model_dir))
+    tables.update(read_stored_results(spark, model_dir or default_model_dir(spark, location)))
     written = []
     for name, df in tables.items():
         write_report(df, f"{base}/{name}")

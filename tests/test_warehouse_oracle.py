@@ -58,3 +58,20 @@ def test_build_feature_base_writes_and_registers(spark, small_dir, tmp_path):
     stored = W.build_feature_base(spark, small_dir, out=out)
     assert stored.count() == spark.table(W.FEATURE_VIEW).count()
     assert os.path.isdir(out)
+
+
+def test_latest_billing_keeps_null_of_latest_version(spark):
+    import datetime as dt
+
+    from churnscope.operators.rollups import latest_billing
+    from churnscope.sources.schemas import BILLING
+
+    rows = [
+        ("C1", 10.0, 100.0, 3, dt.datetime(2024, 1, 1)),
+        ("C1", None, 120.0, None, dt.datetime(2024, 6, 1)),
+        ("C1", None, 120.0, None, dt.datetime(2024, 6, 1)),  # exact copy
+    ]
+    got = latest_billing(spark.createDataFrame(rows, BILLING)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.monthly_charges, r.total_charges, r.contract_months_remaining) == (None, 120.0, None)
