@@ -27,8 +27,9 @@ def ingest_profiles(raw: DataFrame) -> DataFrame:
     doubles = [f.name for f in CUSTOMER_PROFILES.fields if isinstance(f.dataType, T.DoubleType)]
     cleaned = raw.select(*PROFILE_COLUMNS).withColumns({c: nan_to_null(F.col(c)) for c in doubles})
     cleaned = clean_categories(cleaned, CATEGORY_COLUMNS)
-    # rows sharing a customer_id are exact copies: distinct keeps one (hash aggregate)
-    return cleaned.distinct().select(*PROFILE_COLUMNS)
+    # rows sharing a customer_id are exact copies: distinct keeps one (hash
+    # aggregate); clustering by customer_id first also serves later joins
+    return cleaned.repartition("customer_id").distinct().select(*PROFILE_COLUMNS)
 
 
 def exact_percentile(df: DataFrame, column: str, q: float, key: str = "customer_id") -> DataFrame:

@@ -63,9 +63,11 @@ def distinct_customers(customers: DataFrame) -> DataFrame:
 
     Rows equal in customer_id are exact copies, so a plain ``distinct``
     removes them; it hashes whole rows, where keeping the first row per id
-    would need a sort-based aggregate for the text columns.
+    would need a sort-based aggregate for the text columns.  Clustering by
+    customer_id first serves both the de-duplication and the joins that
+    follow, with a single exchange.
     """
-    return clean_categories(customers.distinct())
+    return clean_categories(customers.repartition("customer_id").distinct())
 
 
 def latest_billing(billing: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:

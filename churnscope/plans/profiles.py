@@ -42,14 +42,17 @@ def engineered_profiles(spark: SparkSession, location: str) -> tuple[DataFrame,
 def engineer_features(spark: SparkSession, location: str, state_dir: str | None = None) -> DataFrame:
     """Derived behavioural features for every customer.
 
-    The high-spender threshold is stored as JSON under ``state_dir`` (if
-    given) so that scoring reuses the training value.
+    The high-spender threshold is stored as JSON under ``state_dir``
+    (default: the location's model folder) with the rest of the fitted
+    state, so that scoring reuses the value fitted here.
     """
+    from churnscope.plans.models import default_model_dir
+
     df, threshold = engineered_profiles(spark, location)
-    if state_dir:
-        spark.createDataFrame([(json.dumps({"high_spender_threshold": threshold}),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{state_dir}/feature_state")
+    folder = state_dir or default_model_dir(spark, location)
+    spark.createDataFrame([(json.dumps({"high_spender_threshold": threshold}),)], "value string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{folder}/feature_state")
     return df
 
 

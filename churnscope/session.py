@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # checkpoint files are removed once the checkpointed data is out of use
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # streaming de-duplication keeps one key per seen id: keep it off-heap on disk
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
