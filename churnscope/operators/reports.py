@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import cents, clean_categories, half_away_ratio
+from churnscope.functions.columns import cents, clean_categories, half_away_ratio, ts_literal
 from churnscope.operators.ranking import decile_of_rank, global_rank, score_order
 from churnscope.operators.rollups import latest_billing
 
@@ -139,3 +139,35 @@ def monthly_churn_trend(customers: DataFrame, billing: DataFrame) -> DataFrame:
         F.sum(F.col("monthly_charges").cast("decimal(18,2)")).cast("decimal(18,2)").alias("lost_mrr"),
     ).orderBy(F.col("churn_month").desc(), F.col("customer_segment").asc_nulls_last(),
               F.col("contract_type").asc_nulls_last())
+
+
+def signup_cohort_retention(customers: DataFrame, as_of, horizons: tuple[int, ...] = (1, 3, 6, 12)) -> DataFrame:
+    """Share of each monthly sign-up cohort still open ``m`` months after sign-up.
+
+    A customer counts for horizon ``m`` once ``m`` months have passed since
+    sign-up by ``as_of``, and is retained unless the account closed before
+    that anniversary.  Each customer contributes one row per horizon, then
+    one aggregate (combined map-side) per cohort and horizon.
+    """
+    people = customers.select("customer_id", "created_at", "churned_at").distinct()
+    per_horizon = people.select(
+        F.to_date(F.date_trunc("month", "created_at")).alias("cohort_month"),
+        "created_at",
+        "churned_at",
+        F.explode(F.array(*[F.lit(m) for m in horizons])).alias("months_since_signup"),
+    ).withColumn("_anniversary", F.timestamp_add("MONTH", F.col("months_since_signup"), F.col("created_at")))
+    eligible = per_horizon.filter(F.col("_anniversary") <= ts_literal(as_of))
+    retained = F.col("churned_at").isNull() | (F.col("churned_at") >= F.col("_anniversary"))
+    return (
+        eligible.groupBy("cohort_month", "months_since_signup")
+        .agg(F.count(F.lit(1)).alias("cohort_customers"), F.count_if(retained).alias("retained"))
+        .withColumn("retention_rate", F.col("retained") / F.col("cohort_customers"))
+        .select(
+            "cohort_month",
+            F.col("months_since_signup").cast("int").alias("months_since_signup"),
+            "cohort_customers",
+            "retained",
+            "retention_rate",
+        )
+        .orderBy("cohort_month", "months_since_signup")
+    )

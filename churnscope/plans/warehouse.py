@@ -183,3 +183,8 @@ def warehouse_report_run(
         write_report(df, f"{base}/{name}")
         rows.append((name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()))
     return spark.createDataFrame(rows, "report string, path string, n_rows bigint")
+
+
+def signup_cohort_retention(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Retention 1, 3, 6 and 12 months after sign-up per monthly sign-up cohort."""
+    return reports.signup_cohort_retention(read_table(spark, location, "customers"), as_of)

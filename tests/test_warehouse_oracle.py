@@ -27,6 +27,7 @@ CASES = [
     (W.model_auc_by_version, Q.MODEL_AUC_BY_VERSION_SQL),
     (W.report_monthly_churn_trend, Q.MONTHLY_CHURN_TREND_SQL),
     (W.retention_lift, Q.RETENTION_LIFT_SQL),
+    (W.signup_cohort_retention, Q.SIGNUP_COHORT_RETENTION_SQL),
 ]
 
 
