@@ -70,7 +70,7 @@ def load_model(spark: SparkSession, path: str) -> TrainedModel:
 def _estimator(kind: str, seed: int):
     if kind == BOOSTED_TREES:
         return GBTClassifier(
-            labelCol="label", featuresCol="features", maxIter=50, maxDepth=3, stepSize=0.1, subsamplingRate=0.8,
+            labelCol="label", featuresCol="features", maxIter=30, maxDepth=3, stepSize=0.15, subsamplingRate=0.8,
             minInstancesPerNode=5, seed=seed,
         )
     if kind == LOGISTIC:

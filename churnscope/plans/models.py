@@ -73,29 +73,39 @@ def _train_side(spark: SparkSession, location: str, seed: int):
     return train, test, stats, threshold, clean
 
 
-def _train(spark: SparkSession, location: str, kind: str, seed: int, model_dir: str | None) -> DataFrame:
+def _train(spark: SparkSession, location: str, kinds: list[str], seed: int, model_dir: str | None) -> dict[str, DataFrame]:
+    """Fit each classifier in ``kinds`` on one prepared training side; held-out scores per kind.
+
+    The split, the high-spender threshold and the preprocessing statistics
+    are fitted once on the training rows and shared by every classifier.
+    """
     train, test, stats, threshold, cached = _train_side(spark, location, seed)
+    base = model_dir or default_model_dir(spark, location)
+    out = {}
     try:
-        model = M.fit_model(PP.preprocess(train, stats), stats, threshold, kind, seed)
-        path = f"{model_dir or default_model_dir(spark, location)}/{kind}"
-        model.save(path)
-        scored = model.score(test).select("customer_id", F.col("churned").cast("int"), "churn_probability")
-        scored.write.mode("overwrite").parquet(f"{path}/test_scores")
+        encoded = PP.preprocess(train, stats)
+        for kind in kinds:
+            model = M.fit_model(encoded, stats, threshold, kind, seed)
+            path = f"{base}/{kind}"
+            model.save(path)
+            scored = model.score(test).select("customer_id", F.col("churned").cast("int"), "churn_probability")
+            scored.write.mode("overwrite").parquet(f"{path}/test_scores")
+            out[kind] = spark.read.parquet(f"{path}/test_scores")
     finally:
         cached.unpersist()
-    return spark.read.parquet(f"{path}/test_scores")
+    return out
 
 
 def train_boosted_trees(
     spark: SparkSession, location: str, seed: int = DEFAULT_SEED, model_dir: str | None = None
 ) -> DataFrame:
     """Fit the boosted-tree classifier on training customers; held-out probabilities."""
-    return _train(spark, location, M.BOOSTED_TREES, seed, model_dir)
+    return _train(spark, location, [M.BOOSTED_TREES], seed, model_dir)[M.BOOSTED_TREES]
 
 
 def train_logistic(spark: SparkSession, location: str, seed: int = DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:
     """Fit the logistic baseline on training customers; held-out probabilities."""
-    return _train(spark, location, M.LOGISTIC, seed, model_dir)
+    return _train(spark, location, [M.LOGISTIC], seed, model_dir)[M.LOGISTIC]
 
 
 def _model_path(spark: SparkSession, location: str, kind: str, model_dir: str | None, seed: int) -> str:
@@ -104,7 +114,7 @@ def _model_path(spark: SparkSession, location: str, kind: str, model_dir: str |
     try:
         spark.read.parquet(f"{path}/stats").schema
     except Exception:
-        _train(spark, location, kind, seed, base)
+        _train(spark, location, [kind], seed, base)
     return path
 
 
@@ -140,8 +150,8 @@ def score_customers(
 def auc_roc(spark: SparkSession, location: str, seed: int = DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:
     """Held-out ROC area of the boosted trees, the logistic baseline and the rule score."""
     base = model_dir or default_model_dir(spark, location)
-    trees = train_boosted_trees(spark, location, seed, base)
-    logistic = train_logistic(spark, location, seed, base)
+    held_out = _train(spark, location, [M.BOOSTED_TREES, M.LOGISTIC], seed, base)
+    trees, logistic = held_out[M.BOOSTED_TREES], held_out[M.LOGISTIC]
     rule = P.rule_risk_score(profiles_table(spark, location)).select("customer_id", F.col("rule_score").alias("churn_probability"))
     rule_test = trees.select("customer_id", "churned").join(rule, "customer_id")
     scored = (
