@@ -109,11 +109,14 @@ def train_logistic(spark: SparkSession, location: str, seed: int = DEFAULT_SEED,
 
 
 def _model_path(spark: SparkSession, location: str, kind: str, model_dir: str | None, seed: int) -> str:
+    """Folder of the saved ``kind`` model for ``location``; trains it first when absent."""
     base = model_dir or default_model_dir(spark, location)
     path = f"{base}/{kind}"
     try:
-        spark.read.parquet(f"{path}/stats").schema
-    except Exception:
+        spark.read.parquet(f"{path}/stats")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
         _train(spark, location, [kind], seed, base)
     return path
 

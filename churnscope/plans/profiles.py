@@ -124,3 +124,16 @@ def explore_customer_profiles(
         write_report(df, f"{base}/{name}")
         written.append((name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()))
     return spark.createDataFrame(written, "table string, path string, n_rows bigint").orderBy(F.col("table"))
+
+
+def load_and_prepare(
+    spark: SparkSession, paths: str | list[str], fmt: str = "csv", threshold: float | None = None
+) -> DataFrame:
+    """Read wide-table batch files (CSV with a header, or Parquet) and add the derived features.
+
+    One lazy plan over all files: Spark splits the files itself, so no
+    chunking is needed.  The high-spender threshold is fitted on all rows
+    unless a stored one is passed, so the result never depends on batching.
+    """
+    clean = P.ingest_profiles(read_profiles(spark, paths, fmt))
+    return P.engineer_features(clean, P.high_spender_threshold(clean) if threshold is None else threshold)

@@ -161,3 +161,15 @@ def test_rule_score_nulls_are_false(spark):
     )
     r = P.rule_risk_score(df).first()
     assert r.points == 5 and r.rule_score == 0.05
+
+
+def test_load_and_prepare_reads_csv_batches(spark, small_dir, tmp_path):
+    from churnscope.plans.profiles import engineered_profiles, load_and_prepare
+
+    profiles = spark.read.parquet(f"{small_dir}/customer_profiles.parquet")
+    first, second = profiles.randomSplit([0.5, 0.5], seed=3)
+    first.write.option("header", True).csv(str(tmp_path / "a"))
+    second.write.option("header", True).csv(str(tmp_path / "b"))
+    got = load_and_prepare(spark, [str(tmp_path / "a"), str(tmp_path / "b")], "csv")
+    expected, _ = engineered_profiles(spark, small_dir)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
