@@ -299,8 +299,8 @@ def cohort_rates(df: DataFrame, cohorts: list[tuple[str, Column]], label: str =
     return one.select(items.alias("p")).select("p.*")
 
 
-def notebook_signals() -> list[tuple[str, Column]]:
-    """The six overlapping behavioural cohorts of the exploration notebook."""
+def behaviour_signals() -> list[tuple[str, Column]]:
+    """Six overlapping behavioural cohorts used to explore churn drivers."""
     return [
         ("Inactive 30+ days", F.col("days_since_last_activity") > 30),
         ("Monthly contract", F.col("contract_type") == "monthly"),
@@ -313,7 +313,7 @@ def notebook_signals() -> list[tuple[str, Column]]:
 
 def signal_lift(profiles: DataFrame) -> DataFrame:
     """Churn rate, lift over the average and size of six overlapping cohorts."""
-    rates = cohort_rates(profiles, notebook_signals())
+    rates = cohort_rates(profiles, behaviour_signals())
     return rates.select(
         F.col("cohort").alias("signal"),
         "churn_rate",

@@ -95,7 +95,7 @@ def preview_profiles(spark: SparkSession, location: str) -> DataFrame:
 def explore_customer_profiles(
     spark: SparkSession, location: str, out: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """The exploration notebook as one job: every profile table, written as CSV.
+    """The exploratory profile of the wide table as one job: every profile table, written as CSV.
 
     The cleaned table is stored once and every profile reads the stored
     copy.  Stored model lift (the decile table and lift record of a training
