@@ -62,7 +62,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
+# Layout version of stored state (models, keyed tables, stream checkpoints):
+# a change of stored schemas moves state to a new folder instead of resuming
+# state written in another layout.
+STATE_LAYOUT = "v1"
+
+
 def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
     """Folder for one job's outputs under the shared folder."""
-    base = f"{shared_dir(spark)}/{name}"
+    base = f"{shared_dir(spark)}/churnscope/{STATE_LAYOUT}/{name}"
     return f"{base}/{uuid.uuid4().hex}" if unique else base
