@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import cents, clean_categories, half_away_ratio, ts_literal
+from churnscope.functions.columns import cents, half_away_ratio, ts_literal
 from churnscope.operators.ranking import decile_of_rank, global_rank, score_order
-from churnscope.operators.rollups import latest_billing
+from churnscope.operators.rollups import distinct_customers, latest_billing
 
 
 def _churn_money_tenure(group: list[str]) -> list[Column]:
@@ -130,7 +130,7 @@ def decile_lift(base: DataFrame, scored: DataFrame, group_cols: list[str] | None
 
 def monthly_churn_trend(customers: DataFrame, billing: DataFrame) -> DataFrame:
     """Customers lost and monthly revenue lost per churn month, segment and contract."""
-    closed = clean_categories(customers.dropDuplicates(["customer_id"])).filter(F.col("churned_at").isNotNull())
+    closed = distinct_customers(customers).filter(F.col("churned_at").isNotNull())
     charges = latest_billing(billing).select("customer_id", "monthly_charges")
     joined = closed.join(charges, "customer_id", "left")
     keys = [F.to_date(F.date_trunc("month", "churned_at")).alias("churn_month"), "customer_segment", "contract_type"]

@@ -110,7 +110,7 @@ def daily_spend(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     ``customers`` is a static table: one row per customer with its
     canonical segment, joined to every micro-batch.
     """
-    segments = customers.dropDuplicates(["customer_id"]).select(
+    segments = customers.select("customer_id", "customer_segment").distinct().select(
         "customer_id",
         canonical_category(F.col("customer_segment"), CATEGORY_VALUES["customer_segment"]).alias("customer_segment"),
     )
