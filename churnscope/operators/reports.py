@@ -7,6 +7,8 @@ integer arithmetic, so no floating-point sum can move a tie.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,3 +173,67 @@ def signup_cohort_retention(customers: DataFrame, as_of, horizons: tuple[int, ..
         )
         .orderBy("cohort_month", "months_since_signup")
     )
+
+
+def support_before_churn(customers: DataFrame, tickets: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Tickets per customer by channel in the ``days`` before churn, against open customers.
+
+    A churned customer (closed on or before ``as_of``) is looked at in the
+    ``days`` before its closing time, an open customer in the ``days`` before
+    ``as_of``.  Tickets are first reduced to counts per (customer, channel,
+    day) so the join with the customers moves one row per active day
+    instead of every ticket; distinct ticket ids count once.
+    """
+    people = (
+        customers.select("customer_id", "churned_at")
+        .distinct()
+        .select(
+            "customer_id",
+            (F.col("churned_at") <= ts_literal(as_of)).alias("_churned"),
+            F.when(F.col("churned_at") <= ts_literal(as_of), F.col("churned_at"))
+            .otherwise(ts_literal(as_of))
+            .alias("_until"),
+        )
+        .withColumn("_churned", F.coalesce("_churned", F.lit(False)))
+    )
+    per_ticket = tickets.groupBy("customer_id", "ticket_id").agg(
+        F.first("channel", ignorenulls=True).alias("channel"),
+        F.min("created_at").alias("created_at"),
+        F.max(F.coalesce(F.col("escalated"), F.lit(False)).cast("int")).alias("_esc"),
+    )
+    per_day = per_ticket.groupBy("customer_id", "channel", "created_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_esc").alias("_esc")
+    )
+    window = (F.col("created_at") <= F.col("_until")) & (
+        F.col("created_at") > F.col("_until") - F.lit(_dt.timedelta(days=days))
+    )
+    joined = per_day.join(people, "customer_id").filter(window)
+    counts = joined.groupBy("channel").agg(
+        F.sum(F.when(F.col("_churned"), F.col("_n")).otherwise(0)).alias("churned_tickets"),
+        F.sum(F.when(~F.col("_churned"), F.col("_n")).otherwise(0)).alias("open_tickets"),
+        F.sum(F.when(F.col("_churned"), F.col("_esc")).otherwise(0)).alias("churned_escalations"),
+        F.sum(F.when(~F.col("_churned"), F.col("_esc")).otherwise(0)).alias("open_escalations"),
+    )
+    sizes = people.agg(
+        F.count_if(F.col("_churned")).alias("churned_customers"),
+        F.count_if(~F.col("_churned")).alias("open_customers"),
+    )
+    out = counts.crossJoin(F.broadcast(sizes))
+    churned_rate = F.when(F.col("churned_customers") > 0, F.col("churned_tickets") / F.col("churned_customers"))
+    open_rate = F.when(F.col("open_customers") > 0, F.col("open_tickets") / F.col("open_customers"))
+    return out.select(
+        "channel",
+        "churned_customers",
+        F.col("churned_tickets").cast("long").alias("churned_tickets"),
+        churned_rate.alias("tickets_per_churned_customer"),
+        "open_customers",
+        F.col("open_tickets").cast("long").alias("open_tickets"),
+        open_rate.alias("tickets_per_open_customer"),
+        F.when(open_rate > 0, churned_rate / open_rate).alias("churned_vs_open"),
+        F.when(F.col("churned_tickets") > 0, F.col("churned_escalations") / F.col("churned_tickets")).alias(
+            "churned_escalation_share"
+        ),
+        F.when(F.col("open_tickets") > 0, F.col("open_escalations") / F.col("open_tickets")).alias(
+            "open_escalation_share"
+        ),
+    ).orderBy(F.col("churned_vs_open").desc_nulls_last(), F.col("channel").asc_nulls_last())

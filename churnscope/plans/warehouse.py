@@ -188,3 +188,10 @@ def warehouse_report_run(
 def signup_cohort_retention(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Retention 1, 3, 6 and 12 months after sign-up per monthly sign-up cohort."""
     return reports.signup_cohort_retention(read_table(spark, location, "customers"), as_of)
+
+
+def support_before_churn(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Support tickets per customer by channel in the 90 days before churn, against open customers."""
+    return reports.support_before_churn(
+        read_table(spark, location, "customers"), read_table(spark, location, "support_tickets"), as_of
+    )

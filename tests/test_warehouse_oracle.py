@@ -28,6 +28,7 @@ CASES = [
     (W.report_monthly_churn_trend, Q.MONTHLY_CHURN_TREND_SQL),
     (W.retention_lift, Q.RETENTION_LIFT_SQL),
     (W.signup_cohort_retention, Q.SIGNUP_COHORT_RETENTION_SQL),
+    (W.support_before_churn, Q.SUPPORT_BEFORE_CHURN_SQL),
 ]
 
 
