@@ -149,7 +149,10 @@ def campaign_list(scored: DataFrame, share: float = 0.2) -> DataFrame:
     customers) is never funnelled through one task.
     """
     total = scored.agg(F.count(F.lit(1)).alias("_all"))
-    rows = scored.filter(F.col("churn_probability").isNotNull())
+    listed = ["customer_id", "customer_segment", "contract_type", "monthly_charges", "tenure_months",
+              "churn_probability", "churn_risk_tier", "segment_label", "retention_tactic"]
+    # only the listed columns are ranked (and checkpointed by the rank)
+    rows = scored.filter(F.col("churn_probability").isNotNull()).select(*listed)
     ranked = global_rank(rows, score_order(), rank_col="_rank")
     picked = ranked.crossJoin(F.broadcast(total)).filter(F.col("_rank") <= floor_share(F.col("_all"), share))
     return picked.orderBy("_rank").select(
