@@ -57,38 +57,47 @@ def engineer_features(spark: SparkSession, location: str, state_dir: str | None
 
 
 def rule_risk_score(spark: SparkSession, location: str) -> DataFrame:
+    """Additive rule-based churn risk score for every customer."""
     return P.rule_risk_score(profiles_table(spark, location))
 
 
 def dataset_overview(spark: SparkSession, location: str) -> DataFrame:
+    """Rows, columns, churned and active counts and churn rate of the wide table."""
     return P.dataset_overview(profiles_table(spark, location))
 
 
 def column_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Missing values per column and the number of columns of each type."""
     return P.column_profile(profiles_table(spark, location))
 
 
 def churn_rate_by_dimension(spark: SparkSession, location: str) -> DataFrame:
+    """Churn rate by contract type and by customer segment."""
     return P.churn_rate_by_dimension(profiles_table(spark, location))
 
 
 def feature_histograms(spark: SparkSession, location: str) -> DataFrame:
+    """Forty-bin density histograms of six features for churned and retained customers."""
     return P.feature_histograms(profiles_table(spark, location))
 
 
 def correlation_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Pearson correlations among eight behavioural columns and the churn label."""
     return P.correlation_matrix(profiles_table(spark, location))
 
 
 def target_correlations(spark: SparkSession, location: str) -> DataFrame:
+    """Correlation of each behavioural column with the churn label, strongest first."""
     return P.target_correlations(profiles_table(spark, location))
 
 
 def signal_lift(spark: SparkSession, location: str) -> DataFrame:
+    """Churn rate and lift over the average for six overlapping behavioural cohorts."""
     return P.signal_lift(profiles_table(spark, location))
 
 
 def preview_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """The five customers with the smallest ids."""
     return P.preview(profiles_table(spark, location))
 
 
