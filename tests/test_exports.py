@@ -65,3 +65,11 @@ def test_overview_formats_like_python(spark):
         "Avg Monthly Charges": f"${mean_charges:.2f}",
         "Avg Tenure (months)": f"{24.5:.1f}",
     }
+
+
+def test_cumulative_lift_ends_at_one(spark, small_dir):
+    rows = X.cumulative_lift(spark, small_dir).collect()
+    assert len(rows) == 10
+    assert rows[-1].cumulative_lift == pytest.approx(1.0, rel=1e-12)
+    sizes = [r.n_customers for r in rows]
+    assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
