@@ -1,9 +1,9 @@
-"""Micro-batch sinks that merge streaming results into keyed tables exactly once.
+"""Micro-batch sinks that keep streaming results in keyed tables exactly once.
 
-Each micro-batch is merged into a ``VersionedTable`` and the batch id is
-stored in the same commit.  When a restarted query replays its last batch,
-the sink sees that the batch is already committed and skips it, so totals
-are never added twice and replaced rows are never replaced by stale ones.
+Spark replays the last micro-batch after a restart with the same batch id.
+Sinks therefore either write per batch id (a replay overwrites the same
+folder) or store the batch id with their commit and skip a batch already
+committed, so totals are never added twice.
 """
 
 from __future__ import annotations
@@ -22,40 +22,60 @@ def last_batch(table: VersionedTable) -> int:
     return max(ids) if ids else -1
 
 
-def _null_safe_anti(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    right = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(right[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return current.join(right, cond, "left_anti")
-
-
 class KeyedUpsert:
-    """foreachBatch sink: rows of the batch replace the table's rows with the same key.
-
-    Suited to update-mode aggregates, whose batch rows carry the full
-    current value of each changed key.
+    """foreachBatch sink keeping the newest row per key, for update-mode aggregates.
+
+    Each micro-batch appends its rows to a change log (one folder per batch
+    id, overwritten when a batch is replayed, so a restart never adds a batch
+    twice).  Every ``compact_every`` batches the log is folded into a
+    versioned snapshot.  A read takes, per key, the row of the latest batch
+    from the snapshot and the log after it, so a micro-batch costs a write
+    of its own rows rather than a rewrite of the table.
     """
 
-    def __init__(self, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType, compact_every: int = 20):
         self.path = path
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, self.path)
-        if batch_id <= last_batch(table):
-            return
         rows = batch.select(*[f.name for f in self.schema.fields])
-        current = table.read(self.schema)
-        merged = rows if current is None else _null_safe_anti(current, rows, self.keys).unionByName(rows)
-        table.commit(merged, {"batch_id": batch_id})
+        rows.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            VersionedTable(spark, f"{self.path}/snapshot").commit(self._merged(spark, batch_id), {"batch_id": batch_id})
+
+    def _changes(self, spark: SparkSession) -> DataFrame | None:
+        schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        try:
+            return spark.read.schema(schema).parquet(f"{self.path}/changes")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def _merged(self, spark: SparkSession, upto: int | None) -> DataFrame:
+        snapshot = VersionedTable(spark, f"{self.path}/snapshot")
+        base_batch = last_batch(snapshot)
+        current = snapshot.read(self.schema)
+        parts = [] if current is None else [current.withColumn("batch_id", F.lit(base_batch).cast("long"))]
+        changes = self._changes(spark)
+        if changes is not None:
+            newer = changes.filter(F.col("batch_id") > base_batch)
+            parts.append(newer if upto is None else newer.filter(F.col("batch_id") <= upto))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+        return latest.select(*[F.col(f"_row.{c}").alias(c) if c in values else F.col(c) for c in
+                               [f.name for f in self.schema.fields]])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        current = VersionedTable(spark, self.path).read(self.schema)
-        return current if current is not None else spark.createDataFrame([], self.schema)
+        return self._merged(spark, None)
 
 
 def run_until_caught_up(stream: DataFrame, sink: Callable, checkpoint: str, output_mode: str = "update") -> None:

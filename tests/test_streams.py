@@ -103,3 +103,15 @@ def test_stream_scores_equal_batch_scores(spark, small_dir, tmp_path):
     batch = PM.score_customers(spark, small_dir, model_dir=model_dir, score_log=str(tmp_path / "log"))
     streamed = S.stream_score_profiles(spark, small_dir, base=str(tmp_path / "stream"), model_dir=model_dir)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch), rel=1e-12)
+
+
+def test_compaction_keeps_newest_rows(spark, arrivals, tmp_path):
+    location, con = arrivals
+    sink = KeyedUpsert(str(tmp_path / "table"), ["customer_id"], R.TICKET_SCHEMA, compact_every=2)
+    stream = R.ticket_counts(read_stream(spark, location, "support_tickets", max_files_per_trigger=1))
+    run_until_caught_up(stream, sink, str(tmp_path / "checkpoint"))
+    from churnscope.sources.versioned import VersionedTable
+
+    snapshots = VersionedTable(spark, str(tmp_path / "table" / "snapshot")).history()
+    assert [h["batch_id"] for h in snapshots] == [1, 3]
+    assert_same_rows(rows_of_spark(sink.read(spark)), rows_of_duck(con, Q.STREAM_TICKET_COUNTS_SQL))
