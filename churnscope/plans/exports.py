@@ -13,7 +13,7 @@ from churnscope.operators import profiles as P
 from churnscope.plans.models import DEFAULT_SEED, _model_path, default_model_dir
 from churnscope.plans.profiles import profiles_table
 from churnscope.plans.warehouse import latest_churn_predictions
-from churnscope.session import job_dir
+from churnscope.session import job_dir, run_concurrently
 from churnscope.sources.sinks import publish_report, write_report
 from churnscope.sources.warehouse import read_table
 
@@ -99,12 +99,14 @@ def export_dashboard_reports(
         "06_retention_campaign_list": E.campaign_list(scored),
         "07_churn_drivers": E.churn_drivers(scored),
     }
-    written = []
+    def publish(name: str, df: DataFrame) -> tuple:
+        write_report(df, f"{base}/{name}", single_file=name != "06_retention_campaign_list")
+        return name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()
+
     try:
-        for name, df in reports.items():
-            write_report(df, f"{base}/{name}", single_file=name != "06_retention_campaign_list")
-            n = spark.read.option("header", True).csv(f"{base}/{name}").count()
-            written.append((name, f"{base}/{name}", n))
+        # the seven reports read the same persisted frame and run side by side
+        done = run_concurrently({name: (lambda n=name, d=df: publish(n, d)) for name, df in reports.items()})
+        written = [done[name] for name in reports]
     finally:
         scored.unpersist()
         engineered.unpersist()

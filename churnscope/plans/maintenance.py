@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnscope.constants import AS_OF, CATEGORY_COLUMNS, CATEGORY_VALUES
 from churnscope.functions.columns import canonical_category, ts_literal
 from churnscope.operators import rollups
-from churnscope.session import job_dir
+from churnscope.session import job_dir, run_concurrently
 from churnscope.sources.schemas import BILLING, CUSTOMER_SEGMENTS
 from churnscope.sources.versioned import VersionedTable
 from churnscope.sources.warehouse import read_table, read_warehouse
@@ -120,8 +120,8 @@ def validate_warehouse_tables(spark: SparkSession, location: str, out: str | Non
     """
     base = out or job_dir(spark, "validation", unique=True)
     known = read_table(spark, location, "customers").select("customer_id").distinct()
-    results = []
-    for table in VALIDATED_TABLES:
+
+    def validate(table: str) -> DataFrame:
         df = read_table(spark, location, table)
         flagged = flag_rows(df, table, None if table == "customers" else known)
         flagged.write.mode("overwrite").parquet(f"{base}/_flagged/{table}")
@@ -130,7 +130,11 @@ def validate_warehouse_tables(spark: SparkSession, location: str, out: str | Non
         stored.filter(F.size("failed_checks") == 0).drop("_copies", "failed_checks").write.mode("overwrite").parquet(
             f"{base}/clean/{table}"
         )
-        results.append(check_counts(stored, table))
+        return check_counts(stored, table)
+
+    # the tables are independent: their jobs run side by side
+    done = run_concurrently({t: (lambda t=t: validate(t)) for t in VALIDATED_TABLES})
+    results = [done[t] for t in VALIDATED_TABLES]
     summary = results[0]
     for r in results[1:]:
         summary = summary.unionByName(r)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import profiles as P
-from churnscope.session import job_dir
+from churnscope.session import job_dir, run_concurrently
 from churnscope.sources.profiles import read_profiles
 from churnscope.sources.sinks import write_report, write_table
 from churnscope.sources.warehouse import table_path
@@ -128,10 +128,13 @@ def explore_customer_profiles(
     from churnscope.plans.models import default_model_dir
 
     tables.update(read_stored_results(spark, model_dir or default_model_dir(spark, location)))
-    written = []
-    for name, df in tables.items():
+    def publish(name: str, df: DataFrame) -> tuple:
         write_report(df, f"{base}/{name}")
-        written.append((name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()))
+        return name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()
+
+    # every table reads the stored copy; their jobs run side by side
+    done = run_concurrently({name: (lambda n=name, d=df: publish(n, d)) for name, df in tables.items()})
+    written = [done[name] for name in tables]
     return spark.createDataFrame(written, "table string, path string, n_rows bigint").orderBy(F.col("table"))
 
 

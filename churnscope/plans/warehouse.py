@@ -17,7 +17,7 @@ from churnscope.operators import reports, rollups, scores
 from churnscope.operators.evaluation import auc_by_group, retention_lift as _retention_lift
 from churnscope.sources.sinks import publish_report, write_json_record, write_report, write_table
 from churnscope.sources.warehouse import read_table, read_warehouse
-from churnscope.session import job_dir
+from churnscope.session import job_dir, run_concurrently
 
 FEATURE_VIEW = "churn_feature_base"
 
@@ -178,10 +178,13 @@ def warehouse_report_run(
             read_table(spark, location, "customers"), read_table(spark, location, "billing")
         ),
     }
-    rows = []
-    for name, df in written.items():
+    def publish(name: str, df: DataFrame) -> tuple:
         write_report(df, f"{base}/{name}")
-        rows.append((name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()))
+        return name, f"{base}/{name}", spark.read.option("header", True).csv(f"{base}/{name}").count()
+
+    # the reports read the stored feature table; their jobs run side by side
+    done = run_concurrently({name: (lambda n=name, d=df: publish(n, d)) for name, df in written.items()})
+    rows = [done[name] for name in written]
     return spark.createDataFrame(rows, "report string, path string, n_rows bigint")
 
 

@@ -72,3 +72,18 @@ def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
     """Folder for one job's outputs under the shared folder."""
     base = f"{shared_dir(spark)}/churnscope/{STATE_LAYOUT}/{name}"
     return f"{base}/{uuid.uuid4().hex}" if unique else base
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent driver-side actions (e.g. writes of separate reports) at the same time.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small jobs that each use a few cores fill the cluster together instead
+    of one after another.  Results come back keyed like ``tasks``; the first
+    error is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
