@@ -127,11 +127,11 @@ def cumulative_lift(scored: DataFrame) -> DataFrame:
     per = ranked.withColumn("decile", decile_of_rank(F.col("_rank"), F.col("_total"))).groupBy("decile").agg(
         F.count(F.lit(1)).alias("n_customers"), F.sum("churned").cast("long").alias("_churners")
     )
-    base = rows.agg(F.avg("churned").alias("_base"))
+    base = rows.agg(F.avg("churned")).scalar()
     # at most ten rows: the running sums use a window over a fixed-size table
     upto = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per.crossJoin(F.broadcast(base)).withColumns(
-        {"_cc": F.sum("_churners").over(upto), "_cn": F.sum("n_customers").over(upto)}
+    cum = per.withColumns(
+        {"_base": base, "_cc": F.sum("_churners").over(upto), "_cn": F.sum("n_customers").over(upto)}
     )
     return cum.select(
         "decile",
@@ -148,13 +148,13 @@ def campaign_list(scored: DataFrame, share: float = 0.2) -> DataFrame:
     picked.  Ranking uses the distributed rank, so the list (a fifth of all
     customers) is never funnelled through one task.
     """
-    total = scored.agg(F.count(F.lit(1)).alias("_all"))
+    total = scored.agg(F.count(F.lit(1))).scalar()
     listed = ["customer_id", "customer_segment", "contract_type", "monthly_charges", "tenure_months",
               "churn_probability", "churn_risk_tier", "segment_label", "retention_tactic"]
     # only the listed columns are ranked (and checkpointed by the rank)
     rows = scored.filter(F.col("churn_probability").isNotNull()).select(*listed)
     ranked = global_rank(rows, score_order(), rank_col="_rank")
-    picked = ranked.crossJoin(F.broadcast(total)).filter(F.col("_rank") <= floor_share(F.col("_all"), share))
+    picked = ranked.filter(F.col("_rank") <= floor_share(total, share))
     return picked.orderBy("_rank").select(
         "customer_id",
         "customer_segment",

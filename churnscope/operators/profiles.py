@@ -198,7 +198,8 @@ def feature_histograms(profiles: DataFrame, features: list[str] | None = None, b
         .otherwise(F.col("_b")),
     )
     counts = binned.groupBy("feature", "churned", F.col("_b").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = ranges.crossJoin(F.broadcast(profiles.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))))
+    # every bin of every (feature, class), empty ones included
+    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     full = grid.join(counts, ["feature", "churned", "bin"], "left")
     return full.select(
         "feature",

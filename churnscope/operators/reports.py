@@ -111,13 +111,13 @@ def decile_lift(base: DataFrame, scored: DataFrame, group_cols: list[str] | None
     numbers, rounded exactly; NULL when nobody churned.
     """
     group_cols = list(group_cols or [])
-    overall = base.agg(F.count(F.lit(1)).alias("_all"), F.sum("churned").cast("long").alias("_all_churned"))
+    # all customers and all churners: scalar subqueries, computed once
+    all_n = base.agg(F.count(F.lit(1))).scalar()
+    all_churned = base.agg(F.sum("churned").cast("long")).scalar()
     deciles = scored_deciles(scored, group_cols)
     agg = deciles.groupBy(*group_cols, "decile").agg(
         F.count(F.lit(1)).alias("n_customers"), F.sum("churned").cast("long").alias("n_churners")
-    )
-    # the one-row base rate is a scalar; a broadcast cross join attaches it
-    agg = agg.crossJoin(F.broadcast(overall))
+    ).withColumns({"_all": all_n, "_all_churned": all_churned})
     return agg.select(
         *group_cols,
         "decile",
@@ -214,11 +214,12 @@ def support_before_churn(customers: DataFrame, tickets: DataFrame, as_of, days:
         F.sum(F.when(F.col("_churned"), F.col("_esc")).otherwise(0)).alias("churned_escalations"),
         F.sum(F.when(~F.col("_churned"), F.col("_esc")).otherwise(0)).alias("open_escalations"),
     )
-    sizes = people.agg(
-        F.count_if(F.col("_churned")).alias("churned_customers"),
-        F.count_if(~F.col("_churned")).alias("open_customers"),
+    out = counts.withColumns(
+        {
+            "churned_customers": people.agg(F.count_if(F.col("_churned"))).scalar(),
+            "open_customers": people.agg(F.count_if(~F.col("_churned"))).scalar(),
+        }
     )
-    out = counts.crossJoin(F.broadcast(sizes))
     churned_rate = F.when(F.col("churned_customers") > 0, F.col("churned_tickets") / F.col("churned_customers"))
     open_rate = F.when(F.col("open_customers") > 0, F.col("open_tickets") / F.col("open_customers"))
     return out.select(

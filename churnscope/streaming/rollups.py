@@ -202,8 +202,7 @@ def merge_daily_counts(current: DataFrame | None, batch_pairs: DataFrame, batch_
     if current is None:
         spark = batch_pairs.sparkSession
         current = spark.createDataFrame([], DAILY_STATE_SCHEMA)
-    seen = current.agg(F.max("max_arrival").alias("m")).crossJoin(add.agg(F.max("_arr").alias("b")))
-    latest = seen.select(F.greatest("m", "b").alias("_latest"))
+    latest = F.greatest(current.agg(F.max("max_arrival")).scalar(), add.agg(F.max("_arr")).scalar())
     merged = current.join(add, "activity_date", "full").select(
         "activity_date",
         (F.coalesce("active_customers", F.lit(0)) + F.coalesce("_c", F.lit(0))).cast("long").alias("active_customers"),
@@ -211,7 +210,7 @@ def merge_daily_counts(current: DataFrame | None, batch_pairs: DataFrame, batch_
         F.coalesce("close_at", "_close").alias("close_at"),
         "closed_in_batch",
     )
-    merged = merged.crossJoin(F.broadcast(latest)).select(
+    merged = merged.withColumn("_latest", latest).select(
         "activity_date",
         "active_customers",
         "sessions",
