@@ -41,11 +41,12 @@ def build_session(app: str = "churnscope", master: str | None = None, conf: dict
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage.  In local mode, when
+    A folder set with ``SparkContext.setCheckpointDir`` is used when the
+    setting is absent.  On a cluster it must name shared storage.  In local mode, when
     the setting is absent, a fresh folder is created and recorded so that
     later calls of the same session agree.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
