@@ -130,3 +130,9 @@ def test_label_segments_names_largest_ids(spark, small_dir):
     for r in got:
         if r.segment_label.startswith("Segment "):
             assert r.retention_tactic is None
+
+
+def test_retraining_gives_the_same_probabilities(spark, small_dir, trained, tmp_path):
+    _, held_out = trained
+    again = PM.train_boosted_trees(spark, small_dir, model_dir=str(tmp_path / "again"))
+    assert_same_rows(rows_of_spark(again), rows_of_spark(held_out), rel=0, abs_tol=0)
