@@ -43,8 +43,13 @@ def _engineered(spark: SparkSession, location: str) -> tuple[DataFrame, float |
 
 def fit_preprocessor(spark: SparkSession, location: str) -> DataFrame:
     """Preprocessing statistics fitted on every customer of the engineered table."""
-    engineered, _ = _engineered(spark, location)
-    return PP.fit_preprocessor(engineered)
+    # the threshold, the medians and the moments each read the cleaned rows
+    clean = profiles_table(spark, location).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        engineered = P.engineer_features(clean, P.high_spender_threshold(clean))
+        return spark.createDataFrame(PP.fit_preprocessor(engineered).collect(), PP.STATS_SCHEMA)
+    finally:
+        clean.unpersist()
 
 
 def preprocess_features(spark: SparkSession, location: str) -> DataFrame:
@@ -215,11 +220,16 @@ def segment_customers(
     segment_table: str | None = None,
 ) -> DataFrame:
     """Cluster customers into named behavioural segments; save centres and load the assignments."""
-    engineered, _ = _engineered(spark, location)
-    assignments, centres = SG.segment_customers(engineered, n_clusters, seed)
-    base = model_dir or default_model_dir(spark, location)
-    centres.coalesce(1).write.mode("overwrite").parquet(f"{base}/segment_centres")
-    assignments.write.mode("overwrite").parquet(f"{base}/segment_assignments")
+    # the medians, the moments, the clustering and the assignment all read these rows
+    clean = profiles_table(spark, location).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        engineered = P.engineer_features(clean, P.high_spender_threshold(clean))
+        assignments, centres = SG.segment_customers(engineered, n_clusters, seed)
+        base = model_dir or default_model_dir(spark, location)
+        centres.coalesce(1).write.mode("overwrite").parquet(f"{base}/segment_centres")
+        assignments.write.mode("overwrite").parquet(f"{base}/segment_assignments")
+    finally:
+        clean.unpersist()
     stored = spark.read.parquet(f"{base}/segment_assignments")
     load_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     load_customer_segments_into(spark, segment_table or f"{base}/customer_segments", stored, load_time)
