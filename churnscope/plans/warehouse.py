@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.constants import AS_OF
 from churnscope.operators import reports, rollups, scores
@@ -117,9 +118,9 @@ def report_decile_lift(spark: SparkSession, location: str) -> DataFrame:
 
 def _scores_by_version(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     base = feature_table(spark, location)
-    log = read_table(spark, location, "churn_predictions").filter("churn_probability IS NOT NULL")
-    per_version = log.groupBy("customer_id", "model_version").agg({"churn_probability": "max"})
-    per_version = per_version.withColumnRenamed("max(churn_probability)", "churn_probability")
+    log = read_table(spark, location, "churn_predictions").filter(F.col("churn_probability").isNotNull())
+    # one score per customer and version (rows equal in both are copies)
+    per_version = log.groupBy("customer_id", "model_version").agg(F.max("churn_probability").alias("churn_probability"))
     scored = per_version.join(base.select("customer_id", "churned"), "customer_id")
     return base, scored
 
