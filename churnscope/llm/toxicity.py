@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.texts import label_fold, pieces, read_table
@@ -35,7 +35,8 @@ FUZZY_LENGTH = 5  # shorter terms have to be spelled right
 FUZZY_WEIGHT = 0.4
 QUOTED_WEIGHT = 0.3
 CONTEXT_WORDS = 5
-FIT_ROWS = 20_000  # most labelled documents that the logistic curve is fitted on
+LEXICON_ROWS = 60_000  # most labelled documents that the lexicon is learned from
+CURVE_ROWS = 20_000  # most labelled documents that the logistic curve is fitted on
 THRESHOLD = 0.3
 QUOTES = '"“”„«»‹›'
 
@@ -276,20 +277,21 @@ def with_features(rows: DataFrame, scorer: Scorer) -> DataFrame:
 def score_toxicity(rows: DataFrame, documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` to rows (key, text); the text itself is not returned.
 
-    Folds 0 and 1 of the labelled documents give the lexicon, and at most
-    ``FIT_ROWS`` documents of fold 3 the logistic curve; fold 2 is held out.
-    Null and empty texts have no hits and score like any clean text.  Without a
-    label of each kind every score is the share of toxic labels.
+    At most ``LEXICON_ROWS`` labelled documents of folds 0 and 1 give the
+    lexicon, and at most ``CURVE_ROWS`` of fold 3 the logistic curve, picked by a
+    hash of their key; fold 2 is held out.  Null and empty texts have no hits and
+    score like any clean text.  Without a label of each kind every score is the
+    share of toxic labels.
     """
-    known = (
-        documents.select(key, "text")
-        .join(labels.where("toxic is not null").select(key, "toxic"), key)
-        .withColumn("_fold", label_fold(F.col(key)))
-        .where("_fold <> 2")
-    )
-    scorer = Scorer(learn_lexicon(known.where("_fold < 2").select("text", "toxic")))
-    sample = known.where("_fold = 3").orderBy(F.xxhash64(key), key).limit(FIT_ROWS).select("toxic", "text")
-    fitted = with_features(sample, scorer).toPandas()
+    fold = label_fold(F.col(key))
+    known = labels.where("toxic is not null").select(key, "toxic")
+
+    def sample(folds: Column, most: int) -> DataFrame:
+        picked = known.where(folds).orderBy(F.xxhash64(key), key).limit(most)
+        return documents.select(key, "text").join(F.broadcast(picked), key).select("text", "toxic")
+
+    scorer = Scorer(learn_lexicon(sample(fold < 2, LEXICON_ROWS)))
+    fitted = with_features(sample(fold == 3, CURVE_ROWS), scorer).toPandas()
     if fitted["toxic"].nunique() == 2:
         beta = fit_curve(fitted[["_strongest", "_total"]].to_numpy(), fitted["toxic"].to_numpy(float))
     else:
