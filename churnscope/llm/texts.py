@@ -94,16 +94,16 @@ class SpanHashes:
         return mix((self.sums[length:] - self.sums[:-length]) * self.back[: len(self.back) - length])
 
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word (a run without ASCII white space) and the first word of each row.
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word (a run without ``gaps``) and the first word of each row.
 
     A word never crosses rows; the third array has one entry more than rows.
     """
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -113,8 +113,3 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     last[edges - 1] |= inside[edges - 1]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
-
-
-def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    whole = data.tobytes()
-    return [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
