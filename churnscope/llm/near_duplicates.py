@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.texts import SpanHashes, mix, pieces, read_table, word_spans
@@ -180,6 +180,26 @@ def link_groups(links: DataFrame) -> DataFrame:
             return groups
 
 
+def text_node(text: str = "text") -> Column:
+    """Identity of a text; null counts as empty."""
+    return F.md5(F.coalesce(text, F.lit("")))
+
+
+def text_classes(rows: DataFrame, key: str) -> DataFrame:
+    """One row per distinct text: node, class_id, group_id, leader (the node that stands for its group) and n_links."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    texts = rows.select(F.col(key).alias("_key"), F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.md5("text"))
+    pairs = neighbour_pairs(forest_rows(texts.select("node", "text")), shortest_prefix())
+    links = verified_links(texts.select("node", "text"), pairs).checkpoint()
+    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    classes = texts.groupBy("node").agg(F.min("_key").alias("class_id")).join(counts, "node", "left").join(link_groups(links), "node", "left")
+    classes = classes.withColumn("group", F.coalesce("group", "node"))
+    least = classes.groupBy("group").agg(F.min("class_id").alias("group_id"), F.min(F.struct("class_id", "node")).alias("leader"))
+    return classes.join(least, "group").select(
+        "node", "class_id", "group_id", F.col("leader.node").alias("leader"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+
+
 def near_duplicate_groups(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per row of (key, text): the class of equal texts, the group of near-duplicates, and the links of its text.
 
@@ -188,16 +208,16 @@ def near_duplicate_groups(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     null text counts as empty, and texts without words are near nothing but
     their equals.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    texts = rows.select(key, F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.md5("text"))
-    pairs = neighbour_pairs(forest_rows(texts.select("node", "text")), shortest_prefix())
-    links = verified_links(texts.select("node", "text"), pairs).checkpoint()
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = texts.groupBy("node").agg(F.min(key).alias("class_id")).join(counts, "node", "left").join(link_groups(links), "node", "left")
-    classes = classes.withColumn("group", F.coalesce("group", "node"))
-    least = classes.groupBy("group").agg(F.min("class_id").alias("group_id"))
-    classes = classes.join(least, "group").select("node", "class_id", "group_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return texts.select(key, "node").join(classes, "node").select(key, "class_id", "group_id", "n_links")
+    classes = text_classes(rows, key).drop("leader")
+    return rows.select(key, text_node().alias("node")).join(classes, "node").select(key, "class_id", "group_id", "n_links")
+
+
+def keep_one_per_group(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The row of least key of each near-duplicate group, with all its columns; of repeated rows one stays."""
+    kept = text_classes(rows, key).where("node = leader").select(F.col("node").alias("_leader"), F.col("class_id").alias("_class"))
+    tagged = rows.withColumn("_node", text_node())
+    joined = tagged.join(kept, (F.col("_node") == F.col("_leader")) & F.col(key).eqNullSafe(F.col("_class")), "left_semi")
+    return joined.dropDuplicates(["_node", key]).drop("_node")
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -274,14 +274,13 @@ def with_features(rows: DataFrame, scorer: Scorer) -> DataFrame:
     return rows.mapInArrow(add, ", ".join([*fields, "_strongest double", "_total double"]))
 
 
-def score_toxicity(rows: DataFrame, documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` to rows (key, text); the text itself is not returned.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> tuple[Scorer, np.ndarray]:
+    """Learn the lexicon and the logistic curve.
 
     At most ``LEXICON_ROWS`` labelled documents of folds 0 and 1 give the
-    lexicon, and at most ``CURVE_ROWS`` of fold 3 the logistic curve, picked by a
-    hash of their key; fold 2 is held out.  Null and empty texts have no hits and
-    score like any clean text.  Without a label of each kind every score is the
-    share of toxic labels.
+    lexicon, and at most ``CURVE_ROWS`` of fold 3 the curve, picked by a hash of
+    their key; fold 2 is held out.  Without a label of each kind every score is
+    the share of toxic labels.
     """
     fold = label_fold(F.col(key))
     known = labels.where("toxic is not null").select(key, "toxic")
@@ -293,10 +292,17 @@ def score_toxicity(rows: DataFrame, documents: DataFrame, labels: DataFrame, key
     scorer = Scorer(learn_lexicon(sample(fold < 2, LEXICON_ROWS)))
     fitted = with_features(sample(fold == 3, CURVE_ROWS), scorer).toPandas()
     if fitted["toxic"].nunique() == 2:
-        beta = fit_curve(fitted[["_strongest", "_total"]].to_numpy(), fitted["toxic"].to_numpy(float))
-    else:
-        share = float(np.clip(fitted["toxic"].mean() if len(fitted) else 0.0, 1e-6, 1 - 1e-6))
-        beta = np.array([0.0, 0.0, np.log(share / (1 - share))])
+        return scorer, fit_curve(fitted[["_strongest", "_total"]].to_numpy(), fitted["toxic"].to_numpy(float))
+    share = float(np.clip(fitted["toxic"].mean() if len(fitted) else 0.0, 1e-6, 1 - 1e-6))
+    return scorer, np.array([0.0, 0.0, np.log(share / (1 - share))])
+
+
+def score_toxicity(rows: DataFrame, model: tuple[Scorer, np.ndarray]) -> DataFrame:
+    """Replace ``text`` by ``score`` (0 to 1) and ``predicted``.
+
+    Null and empty texts have no hits and score like any clean text.
+    """
+    scorer, beta = model
     logit = F.col("_strongest") * float(beta[0]) + F.col("_total") * float(beta[1]) + float(beta[2])
     return (
         with_features(rows, scorer)
@@ -306,8 +312,21 @@ def score_toxicity(rows: DataFrame, documents: DataFrame, labels: DataFrame, key
     )
 
 
+def drop_toxic(rows: DataFrame, model: tuple[Scorer, np.ndarray]) -> DataFrame:
+    """Rows, as they are, whose ``text`` scores below the threshold."""
+    scorer, beta = model
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = scorer.classes()
+        for batch in batches:
+            logit = scorer.features(batch.column("text"), classes) @ beta[:2] + beta[2]
+            yield batch.filter(pa.array(logit < np.log(THRESHOLD / (1 - THRESHOLD))))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; fold 2 never trains the model."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    scored = score_toxicity(documents.select("doc_id", "text"), documents, labels)
+    scored = score_toxicity(documents.select("doc_id", "text"), fit_toxicity(documents, labels))
     return scored.select("doc_id", (label_fold(F.col("doc_id")) == 2).alias("held_out"), "score", "predicted")

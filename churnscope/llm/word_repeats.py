@@ -120,6 +120,16 @@ def remove_repeated_passages(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return remove_repeats(rows, key, kind, keep_rest, "n_words long, n_removed long, kept string").drop("first_id", "copies")
 
 
+def cut_repeated_passages(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows with repeated passages cut from ``text``; texts without any stay as they are.
+
+    Rows whose whole text repeats have nothing left and go.
+    """
+    cut = remove_repeated_passages(rows.select(key, "text"), key).where("n_removed > 0").select(F.col("node").alias("_node"), F.col("kept").alias("_kept"))
+    joined = rows.join(cut, F.md5(F.coalesce("text", F.lit(""))) == F.col("_node"), "left").where("_kept is null or _kept <> ''")
+    return joined.withColumn("text", F.coalesce("_kept", "text")).select(*(f"`{c}`" for c in rows.columns))
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words repeat elsewhere, and the digest of what is left."""
     rows = read_table(spark, folder, "documents").select("doc_id", "text")
