@@ -44,15 +44,13 @@ def prefix_groups(data: np.ndarray, left: np.ndarray, rows: np.ndarray, length:
 
 
 def earliest_documents(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, segment: np.ndarray, documents: np.ndarray
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, first: np.ndarray, often: np.ndarray
 ) -> np.ndarray:
     """Least document that has the window starting at each byte."""
     owner = np.repeat(np.arange(len(words) - 1), np.diff(words))
     left = words[1:][owner] - starts
     rows = suffix_rows(data.astype(np.int64) + 1, left, 9, int(np.diff(words).max(initial=1)))
     group = prefix_groups(data, left, rows, LENGTH)
-    first = np.full(len(words) - 1, LAST)
-    np.minimum.at(first, segment, documents)
     least = np.full(len(data) + 1, LAST)
     whole = left >= LENGTH
     np.minimum.at(least, group[whole], first[owner[whole]])
@@ -77,7 +75,7 @@ def remove_earlier_bytes(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if it has at least ``LENGTH`` bytes.  Null texts count as empty; null keys come
     after all others; documents of equal key are not earlier than each other.
     """
-    kind = Windows(LENGTH, GRAM, byte_tokens, earliest_documents)
+    kind = Windows(LENGTH, GRAM, byte_tokens, earliest_documents, lambda first, often: first)
     return remove_repeats(rows, key, kind, keep_rest, "n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -37,15 +37,18 @@ class Windows:
 
     ``tokens`` gives the start and end byte of every token of a piece and the first
     token of each row.  ``judge`` gets distinct segments (bytes, token starts, token
-    ends, first token of each segment), and the segment and document number of each
-    occurrence; it returns, for every token, the least document number that lets a
+    ends, first token of each segment) with their first document and their number of
+    occurrences; it returns, for every token, the least document number that lets a
     window starting there count as a repeat: any document above it has one.
+    ``alone`` gives that number for segments that no other segment resembles, from
+    their first document and their number of occurrences.
     """
 
     length: int
     gram: int
     tokens: Callable
     judge: Callable
+    alone: Callable
 
 
 def anchor_runs(hashes: SpanHashes, words: np.ndarray, kind: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +175,8 @@ def repeated_spans(texts: DataFrame, blocks: int, kind: Windows) -> DataFrame:
             begin = np.r_[first[pick[~single]], spread]
             size = np.r_[count[pick[~single]], np.ones(len(spread), int)] + kind.length - 1
             content = hashes(begin, begin + size)
-            shard = (np.r_[anchor[pick[~single]], content[len(pick) - len(alone) :]] >> np.uint64(20)) % np.uint64(blocks)
+            mark = np.r_[anchor[pick[~single]], content[len(pick) - len(alone) :]]
+            shard = (mark >> np.uint64(20)) % np.uint64(blocks)
             document = ids[row:end][np.searchsorted(words, begin, side="right") - 1]
             order = np.lexsort((content, shard))
             for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
@@ -180,15 +184,15 @@ def repeated_spans(texts: DataFrame, blocks: int, kind: Windows) -> DataFrame:
                 text = part[new]
                 low, high = starts[begin[text]], ends[begin[text] + size[text] - 1]
                 out.append((
-                    int(shard[part[0]]), key[0].as_py(), gather(data, low, high - low).tobytes(), (high - low).astype(np.uint32).tobytes(),
+                    int(shard[part[0]]), key[0].as_py(), mark[text].astype(np.uint32).tobytes(), gather(data, low, high - low).tobytes(), (high - low).astype(np.uint32).tobytes(),
                     np.diff(np.r_[np.flatnonzero(new), len(part)]).astype(np.uint32).tobytes(),
                     (token + begin[part]).astype(np.uint32).tobytes(), document[part].tobytes(),
                 ))
             passed += len(first)
             token += len(starts)
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
-        names = ["shard", "block", "data", "sizes", "often", "places", "documents"]
-        return pa.table({n: pa.array(c, k) for n, c, k in zip(names, list(zip(*out)) or [()] * 7, kinds)})
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 6]
+        names = ["shard", "block", "anchors", "data", "sizes", "often", "places", "documents"]
+        return pa.table({n: pa.array(c, k) for n, c, k in zip(names, list(zip(*out)) or [()] * 8, kinds)})
 
     def judge_shard(table: pa.Table) -> pa.Table:
         data = packed(table, "data", np.uint8)
@@ -200,7 +204,17 @@ def repeated_spans(texts: DataFrame, blocks: int, kind: Windows) -> DataFrame:
         sizes = np.diff(offsets)[first]
         data, offsets = gather(data, offsets[first], sizes), np.r_[0, np.cumsum(sizes)]
         starts, ends, words = kind.tokens(data, offsets)
-        limit = kind.judge(data, starts, ends, words, segment, documents)
+        earliest, often = np.full(len(first), LAST), np.bincount(segment, minlength=len(first))
+        np.minimum.at(earliest, segment, documents)
+        limit = np.repeat(kind.alone(earliest, often), np.diff(words))
+        # only segments that share an anchor but differ need the index
+        _, group, members = np.unique(packed(table, "anchors", np.uint32)[first], return_inverse=True, return_counts=True)
+        differ = np.flatnonzero(members[group] > 1)
+        if len(differ):
+            some, edges = gather(data, offsets[differ], sizes[differ]), np.r_[0, np.cumsum(sizes[differ])]
+            limit[gather(np.arange(len(limit)), words[differ], np.diff(words)[differ])] = kind.judge(
+                some, *kind.tokens(some, edges), earliest[differ], often[differ]
+            )
         # every window of every occurrence, as (occurrence, window)
         windows = np.diff(words) - kind.length + 1
         spans = []
@@ -227,7 +241,7 @@ def repeated_spans(texts: DataFrame, blocks: int, kind: Windows) -> DataFrame:
     anchors = texts.groupBy("block").applyInArrow(count_anchors, "bucket int, block int, anchors binary, runs binary")
     again = anchors.groupBy("bucket").applyInArrow(find_again, "block int, common boolean, runs binary")
     segments = texts.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(
-        cut_segments, "shard int, block int, data binary, sizes binary, often binary, places binary, documents binary"
+        cut_segments, "shard int, block int, anchors binary, data binary, sizes binary, often binary, places binary, documents binary"
     )
     return segments.groupBy("shard").applyInArrow(judge_shard, "block int, starts binary, ends binary")
 

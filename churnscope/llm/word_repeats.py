@@ -74,20 +74,20 @@ class FMIndex:
 
 
 def repeated_windows(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, segment: np.ndarray, documents: np.ndarray
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, first: np.ndarray, often: np.ndarray
 ) -> np.ndarray:
     """Below any document number where the window starting at a word occurs twice, else above all."""
     symbols = np.unique(SpanHashes(data)(starts, ends), return_inverse=True)[1] + 1
     index = FMIndex(symbols, words)
     owner = np.repeat(np.arange(len(words) - 1), np.diff(words))
-    often = np.zeros(len(symbols) + 1, np.int64)
-    often[index.rows + 1] = np.bincount(segment, minlength=len(words) - 1)[owner]
-    often = np.cumsum(often)  # occurrences of the suffixes before a row
+    before = np.zeros(len(symbols) + 1, np.int64)
+    before[index.rows + 1] = often[owner]
+    before = np.cumsum(before)  # occurrences of the suffixes above a row
     at = np.flatnonzero(np.arange(len(symbols)) - words[:-1][owner] >= LENGTH - 1)  # last words of windows
     low, high = index.rows_of(symbols[at])
     for back in range(1, LENGTH):
         low, high = index.extend(symbols[at - back], low, high)
-        alive = often[high] - often[low] > 1
+        alive = before[high] - before[low] > 1
         at, low, high = at[alive], low[alive], high[alive]
     limit = np.full(len(symbols), LAST)
     limit[at - LENGTH + 1] = -LAST
@@ -116,7 +116,7 @@ def remove_repeated_passages(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     in the same document or another; exact copies are repeats of each other.  Null
     texts count as empty.
     """
-    kind = Windows(LENGTH, GRAM, word_spans, repeated_windows)
+    kind = Windows(LENGTH, GRAM, word_spans, repeated_windows, lambda first, often: np.where(often > 1, -LAST, LAST))
     return remove_repeats(rows, key, kind, keep_rest, "n_words long, n_removed long, kept string").drop("first_id", "copies")
 
 
