@@ -52,12 +52,12 @@ def half_away_ratio(numerator: Column, denominator: Column, places: int) -> Colu
     floating-point error can move a tie.  NULL when the denominator is 0.
     """
     scale = 10**places
-    num = numerator.cast("long")
-    den = denominator.cast("long")
+    num = numerator.cast("decimal(20,0)")
+    den = denominator.cast("decimal(20,0)")
     # floor((2 * |num| * scale + den) / (2 * den)), computed as an exact multiple
     top = F.abs(num) * (2 * scale) + den
     bottom = den * 2
-    whole = (top - F.pmod(top, bottom)) / bottom
+    whole = ((top - F.pmod(top, bottom)) / bottom).cast("double")
     signed = F.when(num < 0, -whole).otherwise(whole)
     return F.when(den > 0, signed / F.lit(float(scale)))
 

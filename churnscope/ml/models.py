@@ -67,14 +67,17 @@ def load_model(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(PipelineModel.load(f"{path}/pipeline"), stats, threshold, model_inputs(stats))
 
 
+FIT_PARTITIONS = 64
+
+
 def _estimator(kind: str, seed: int):
     if kind == BOOSTED_TREES:
         return GBTClassifier(
-            labelCol="label", featuresCol="features", maxIter=30, maxDepth=3, stepSize=0.15, subsamplingRate=0.8,
+            labelCol="label", featuresCol="features", maxIter=50, maxDepth=3, stepSize=0.1, subsamplingRate=0.8,
             minInstancesPerNode=5, seed=seed,
         )
     if kind == LOGISTIC:
-        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4, tol=1e-8)
+        return LogisticRegression(labelCol="label", featuresCol="features", maxIter=200, regParam=1e-4, tol=1e-9)
     raise ValueError(kind)
 
 
@@ -84,13 +87,10 @@ def fit_model(train_encoded: DataFrame, stats: list, threshold: float | None, ki
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     # the iterative solvers scan the training rows many times: keep the
     # assembled vectors instead of re-running the feature plan per pass
-    data = assembler.transform(train_encoded.withColumn("label", F.col("churned").cast("double"))).select(
-        "label", "features"
-    )
-    # one partition per core at least, so every pass of the solver uses all of them
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
+    # row sampling depends on partition and order: a fixed layout makes the same
+    # seed and rows give the same model on any cluster
+    placed = train_encoded.repartition(FIT_PARTITIONS, "customer_id").sortWithinPartitions("customer_id")
+    data = assembler.transform(placed.withColumn("label", F.col("churned").cast("double"))).select("label", "features")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = _estimator(kind, seed).fit(data)

@@ -81,8 +81,9 @@ def retention_lift(scored: DataFrame, budget: float = 0.2, value_per_churner: fl
     model = F.when(k > 0, top / k)
     lift = F.when((k > 0) & (c > 0), (model / baseline - 1) * 100)
     # extra = top - k * c / n = (top * n - k * c) / n, rounded half to even
-    num = top * n - k * c
-    floor_q = (num - F.pmod(num, n)) / n
+    wide = [x.cast("decimal(18,0)") for x in (n, k, c, top)]
+    num = wide[3] * wide[0] - wide[1] * wide[2]
+    floor_q = ((num - F.pmod(num, n)) / n).cast("decimal(18,0)")
     rem2 = (num - floor_q * n) * 2
     extra = (
         F.when(rem2 > n, floor_q + 1)

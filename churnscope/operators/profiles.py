@@ -63,8 +63,12 @@ def engineer_features(profiles: DataFrame, threshold: float | None) -> DataFrame
     """Add the eight derived behavioural features; tenure is clipped to at least 1.
 
     A ratio is NULL when an operand is NULL; a flag is 0 when its condition
-    is false or cannot be decided.
+    is false or cannot be decided.  Older extracts may lack the session
+    duration, which then counts as one minute, or the escalations, which then
+    count as none.
     """
+    minutes = F.col("avg_session_duration_mins") if "avg_session_duration_mins" in profiles.columns else F.lit(1.0)
+    escalations = F.col("support_escalations") if "support_escalations" in profiles.columns else F.lit(0)
     t = F.when(F.col("tenure_months") < 1, F.lit(1).cast("long")).otherwise(F.col("tenure_months"))
     clipped = profiles.withColumn("tenure_months", t)
     high = F.lit(threshold).cast("double")
@@ -72,11 +76,11 @@ def engineer_features(profiles: DataFrame, threshold: float | None) -> DataFrame
         {
             "support_rate": F.col("num_support_calls") / F.col("tenure_months"),
             "spend_per_month": F.col("total_charges") / F.col("tenure_months"),
-            "engagement_score": F.col("num_logins_30d") * F.col("avg_session_duration_mins") / 30.0,
+            "engagement_score": F.col("num_logins_30d") * minutes / 30.0,
             "is_recently_inactive": flag(F.col("days_since_last_activity") > 30),
             "is_long_tenure": flag(F.col("tenure_months") > 24),
             "is_high_spender": flag(F.col("monthly_charges") > high),
-            "escalation_rate": F.col("support_escalations")
+            "escalation_rate": escalations
             / F.when(F.col("num_support_calls") < 1, F.lit(1)).otherwise(F.col("num_support_calls")),
             "charge_increase_flag": flag(F.col("monthly_charges") > F.col("total_charges") / F.col("tenure_months")),
         }
@@ -234,11 +238,16 @@ def _pair_stats(a: str, b: str) -> list[Column]:
         F.covar_pop(x, y).alias(f"c__{tag}"),
         F.stddev_pop(x).alias(f"sa__{tag}"),
         F.stddev_pop(y).alias(f"sb__{tag}"),
+        # rounding can leave a constant column a tiny deviation; its extremes are equal
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias(f"v__{tag}"),
     ]
 
 
 def correlation_matrix(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Pearson r for every unordered pair, over the rows where both are set (one scan)."""
+    """Pearson r for every unordered pair, over the rows where both are set (one scan).
+
+    r is NULL for fewer than two rows and where a column is constant.
+    """
     cols = columns or CORRELATION_COLUMNS
     pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))]
     stats = profiles.agg(*[s for a, b in pairs for s in _pair_stats(a, b)])
@@ -250,6 +259,7 @@ def correlation_matrix(profiles: DataFrame, columns: list[str] | None = None) ->
                     F.lit(b).alias("col_b"),
                     F.col(f"n__{a}__{b}").alias("n_pairs"),
                     F.col(f"c__{a}__{b}").alias("c"),
+                    F.col(f"v__{a}__{b}").alias("varies"),
                     (F.col(f"sa__{a}__{b}") * F.col(f"sb__{a}__{b}")).alias("s"),
                 )
                 for a, b in pairs
@@ -257,9 +267,10 @@ def correlation_matrix(profiles: DataFrame, columns: list[str] | None = None) ->
         )
     )
     long_form = stats.select(rows.alias("p")).select("p.*")
-    r = F.when((F.col("n_pairs") >= 2) & (F.col("s") > 0), F.col("c") / F.col("s"))
+    r = F.least(F.greatest(F.col("c") / F.col("s"), F.lit(-1.0)), F.lit(1.0))
+    defined = (F.col("n_pairs") >= 2) & F.col("varies") & (F.col("s") > 0)
     return long_form.select(
-        "col_a", "col_b", "n_pairs", F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")
+        "col_a", "col_b", "n_pairs", F.when(defined, r).alias("r")
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,12 @@ from pyspark.sql import functions as F
 from churnscope.constants import AS_OF, CATEGORY_COLUMNS, CATEGORY_VALUES
 from churnscope.functions.columns import canonical_category, ts_literal
 from churnscope.operators import rollups
-from churnscope.session import job_dir, run_concurrently
+from churnscope.session import job_dir, location_key, run_concurrently
 from churnscope.sources.schemas import BILLING, CUSTOMER_SEGMENTS
 from churnscope.sources.versioned import VersionedTable
 from churnscope.sources.warehouse import read_table, read_warehouse
 
 
-def _slug(location: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", location).strip("_")
-
-
 # ---------------------------------------------------------------- validation
 
 _DATE_COLUMN = {
@@ -180,7 +175,7 @@ def upsert_billing_current(
     """
     paths = batch_paths or [f"{location.rstrip('/')}/billing.parquet"]
     batches = [spark.read.schema(BILLING).parquet(p) for p in paths]
-    path = table or f"{job_dir(spark, 'billing_current')}/{_slug(location)}"
+    path = table or f"{job_dir(spark, 'billing_current')}/{location_key(location)}"
     return upsert_billing_batches(spark, path, batches)
 
 
@@ -230,7 +225,7 @@ def load_customer_segments(
     clean = profiles_table(spark, location)
     engineered = engineer_features(clean, high_spender_threshold(clean))
     assignments, _ = segment_customers(engineered)
-    path = table or f"{job_dir(spark, 'segments')}/{_slug(location)}"
+    path = table or f"{job_dir(spark, 'segments')}/{location_key(location)}"
     stamp = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     return load_customer_segments_into(spark, path, assignments, stamp, read_table(spark, location, "customer_segments"))
 
@@ -269,7 +264,7 @@ def refresh_feature_base_incremental(
     spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF, table: str | None = None
 ) -> DataFrame:
     """Run the scheduled feature refresh once at ``as_of`` against the maintained table."""
-    path = table or f"{job_dir(spark, 'feature_table')}/{_slug(location)}"
+    path = table or f"{job_dir(spark, 'feature_table')}/{location_key(location)}"
     return refresh_feature_table(spark, path, location, as_of)
 
 

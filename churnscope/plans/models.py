@@ -9,9 +9,10 @@ ranking and the decile and lift results that dashboards read back.
 from __future__ import annotations
 
 import datetime as _dt
-import re
+import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from churnscope.operators.evaluation import auc_by_group, retention_lift
 from churnscope.operators.exports import cumulative_lift
 from churnscope.plans.maintenance import load_customer_segments_into
 from churnscope.plans.profiles import profiles_table
-from churnscope.session import job_dir
+from churnscope.session import job_dir, location_key
 from churnscope.sources.sinks import write_json_record, write_report
 from churnscope.sources.warehouse import read_table
 
@@ -32,7 +33,7 @@ DEFAULT_SEED = 42
 
 def default_model_dir(spark: SparkSession, location: str) -> str:
     """Model folder of the tables under ``location``, inside the shared folder."""
-    return f"{job_dir(spark, 'models')}/{re.sub(r'[^A-Za-z0-9]+', '_', location).strip('_')}"
+    return f"{job_dir(spark, 'models')}/{location_key(location)}"
 
 
 def _engineered(spark: SparkSession, location: str) -> tuple[DataFrame, float | None]:
@@ -41,21 +42,40 @@ def _engineered(spark: SparkSession, location: str) -> tuple[DataFrame, float |
     return P.engineer_features(clean, threshold), threshold
 
 
-def fit_preprocessor(spark: SparkSession, location: str) -> DataFrame:
-    """Preprocessing statistics fitted on every customer of the engineered table."""
+def fit_preprocessor(spark: SparkSession, location: str, model_dir: str | None = None) -> DataFrame:
+    """Preprocessing statistics fitted on every customer of the engineered table.
+
+    They are saved with the high-spender threshold under the model folder, where
+    ``preprocess_features`` finds them.
+    """
+    base = model_dir or default_model_dir(spark, location)
     # the threshold, the medians and the moments each read the cleaned rows
     clean = profiles_table(spark, location).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        engineered = P.engineer_features(clean, P.high_spender_threshold(clean))
-        return spark.createDataFrame(PP.fit_preprocessor(engineered).collect(), PP.STATS_SCHEMA)
+        threshold = P.high_spender_threshold(clean)
+        stats = spark.createDataFrame(
+            PP.fit_preprocessor(P.engineer_features(clean, threshold)).collect(), PP.STATS_SCHEMA
+        )
+        stats.withColumn("high_spender_threshold", F.lit(threshold).cast("double")).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{base}/preprocessor")
+        return stats
     finally:
         clean.unpersist()
 
 
-def preprocess_features(spark: SparkSession, location: str) -> DataFrame:
-    """All customers encoded as the 27 model inputs with statistics fitted on them."""
-    engineered, _ = _engineered(spark, location)
-    return PP.preprocess(engineered, PP.fit_preprocessor(engineered).collect())
+def preprocess_features(spark: SparkSession, location: str, model_dir: str | None = None) -> DataFrame:
+    """All customers encoded as the 27 model inputs with the saved statistics; they are fitted first if there are none."""
+    path = f"{model_dir or default_model_dir(spark, location)}/preprocessor"
+    try:
+        saved = spark.read.parquet(path).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fit_preprocessor(spark, location, model_dir)
+        saved = spark.read.parquet(path).collect()
+    threshold = saved[0]["high_spender_threshold"] if saved else None
+    return PP.preprocess(P.engineer_features(profiles_table(spark, location), threshold), saved)
 
 
 def holdout_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -144,8 +164,8 @@ def score_customers(
     model = M.load_model(spark, path)
     engineered = P.engineer_features(profiles_table(spark, location), model.high_spender_threshold)
     scored = M.scores_with_tiers(model.score(engineered))
-    out = f"{path}/scores"
-    scored.write.mode("overwrite").parquet(out)
+    out = f"{path}/scores/{uuid.uuid4().hex}"
+    scored.write.parquet(out)
     stored = spark.read.parquet(out)
     log = score_log or f"{path}/score_log"
     stored.select(
@@ -227,10 +247,11 @@ def segment_customers(
         assignments, centres = SG.segment_customers(engineered, n_clusters, seed)
         base = model_dir or default_model_dir(spark, location)
         centres.coalesce(1).write.mode("overwrite").parquet(f"{base}/segment_centres")
-        assignments.write.mode("overwrite").parquet(f"{base}/segment_assignments")
+        out = f"{base}/segment_assignments/{uuid.uuid4().hex}"
+        assignments.write.parquet(out)
     finally:
         clean.unpersist()
-    stored = spark.read.parquet(f"{base}/segment_assignments")
+    stored = spark.read.parquet(out)
     load_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     load_customer_segments_into(spark, segment_table or f"{base}/customer_segments", stored, load_time)
     return stored

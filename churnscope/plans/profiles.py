@@ -28,7 +28,7 @@ def ingest_customer_profiles(
     ``location``); the clean table goes to ``out`` (default: the job folder).
     """
     raw = read_profiles(spark, batches or [table_path(location, "customer_profiles")], fmt)
-    path = out or f"{job_dir(spark, 'profiles')}/customer_profiles_clean"
+    path = out or f"{job_dir(spark, 'profiles', unique=True)}/customer_profiles_clean"
     return write_table(P.ingest_profiles(raw), path)
 
 

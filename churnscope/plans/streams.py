@@ -8,14 +8,13 @@ both live under ``streams/<job>/<table folder>`` in the shared folder.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.ml import models as M
 from churnscope.operators import profiles as P
-from churnscope.session import job_dir
+from churnscope.session import job_dir, location_key
 from churnscope.sources.versioned import VersionedTable
 from churnscope.sources.warehouse import read_table
 from churnscope.streaming import rollups as R
@@ -24,7 +23,7 @@ from churnscope.streaming.sources import read_stream
 
 
 def _base(spark: SparkSession, job: str, location: str, base: str | None) -> str:
-    return base or f"{job_dir(spark, 'streams')}/{job}/{re.sub(r'[^A-Za-z0-9]+', '_', location).strip('_')}"
+    return base or f"{job_dir(spark, 'streams')}/{job}/{location_key(location)}"
 
 
 def stream_engagement_rollup(spark: SparkSession, location: str, base: str | None = None) -> DataFrame:

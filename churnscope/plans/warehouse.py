@@ -37,7 +37,7 @@ def build_feature_base(
     shared folder), read back, and registered as the view
     ``churn_feature_base`` for the report jobs.
     """
-    path = out or f"{job_dir(spark, 'feature_base')}/churn_feature_base"
+    path = out or f"{job_dir(spark, 'feature_base', unique=True)}/churn_feature_base"
     stored = write_table(feature_table(spark, location, as_of), path)
     stored.createOrReplaceTempView(FEATURE_VIEW)
     return stored

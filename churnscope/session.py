@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -75,6 +77,12 @@ def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if unique else base
 
 
+def location_key(location: str) -> str:
+    """Folder name for a source folder: readable, and different for different folders."""
+    name = re.sub(r"[^A-Za-z0-9]+", "_", location).strip("_")[-80:]
+    return f"{name}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+
+
 def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
     """Run independent driver-side actions (e.g. writes of separate reports) at the same time.
 

@@ -67,3 +67,8 @@ def test_calendar_months(spark):
     as_of = dt.datetime(2025, 2, 1)
     got = [r.m for r in df.select(months_between_calendar(F.col("t"), as_of).alias("m")).collect()]
     assert got == [1, 12, 2]
+
+
+def test_ratio_of_counts_beyond_64_bit_products(spark):
+    df = spark.createDataFrame([(15_000_000_000_000_000, 40_000_000_000_000_000)], "a long, b long")
+    assert df.select(half_away_ratio(F.col("a"), F.col("b"), 2).alias("r")).first().r == 0.38

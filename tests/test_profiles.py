@@ -173,3 +173,23 @@ def test_load_and_prepare_reads_csv_batches(spark, small_dir, tmp_path):
     got = load_and_prepare(spark, [str(tmp_path / "a"), str(tmp_path / "b")], "csv")
     expected, _ = engineered_profiles(spark, small_dir)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
+
+
+def test_undefined_correlations_are_null_and_rank_last(spark):
+    rows = [(1.0, 0.1, None, 0), (2.0, 0.1, 5.0, 1), (3.0, 0.1, None, 1)]
+    df = spark.createDataFrame(rows, "grows double, constant double, single double, churned int")
+    matrix = {(r.col_a, r.col_b): r for r in P.correlation_matrix(df, ["grows", "constant", "single", "churned"]).collect()}
+    assert matrix["grows", "churned"].r == pytest.approx(0.8660254)
+    assert matrix["grows", "constant"].r is None and matrix["grows", "single"].r is None
+    ranked = [r.feature for r in P.target_correlations(df, ["grows", "constant", "single"]).collect()]
+    assert ranked == ["grows", "constant", "single"]
+
+
+def test_features_of_an_extract_without_durations_and_escalations(spark):
+    df = spark.createDataFrame(
+        [(5, 2, 100.0, 60, 40, 20.0)],
+        "tenure_months long, num_support_calls long, total_charges double, num_logins_30d long,"
+        " days_since_last_activity long, monthly_charges double",
+    )
+    row = P.engineer_features(df, 50.0).first()
+    assert row.engagement_score == 2.0 and row.escalation_rate == 0.0

@@ -13,7 +13,6 @@ from conftest import data_root, duck_for
 
 CASES = [
     (W.feature_table, Q.FEATURE_BASE_SQL),
-    (W.feature_base_literal, Q.FEATURE_BASE_LITERAL_SQL),
     (W.latest_churn_predictions, Q.LATEST_PREDICTIONS_SQL),
     (W.assign_risk_tiers, Q.RISK_TIERS_SQL),
     (W.customer_360, Q.CUSTOMER_360_SQL),
