@@ -45,6 +45,11 @@ class TrainedModel:
     high_spender_threshold: float | None
     inputs: list[str]
 
+    @property
+    def version(self) -> str:
+        """Name of this training run's model; it stays the same when the model is saved and loaded."""
+        return self.pipeline.stages[-1].uid
+
     def score(self, engineered: DataFrame) -> DataFrame:
         """customer_id, churned (when present) and churn_probability of the positive class."""
         encoded = preprocess(engineered, self.stats)

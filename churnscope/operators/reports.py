@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import cents, half_away_ratio, ts_literal
+from churnscope.functions.columns import cents, half_away_ratio, nan_to_null, risk_tier, ts_literal
 from churnscope.operators.ranking import decile_of_rank, global_rank, score_order
 from churnscope.operators.rollups import distinct_customers, latest_billing
 
@@ -238,3 +238,24 @@ def support_before_churn(customers: DataFrame, tickets: DataFrame, as_of, days:
             "open_escalation_share"
         ),
     ).orderBy(F.col("churned_vs_open").desc_nulls_last(), F.col("channel").asc_nulls_last())
+
+
+def revenue_at_risk(features: DataFrame, scores: DataFrame) -> DataFrame:
+    """Monthly revenue of open customers, and the part expected to be lost, per segment and contract type.
+
+    ``scores`` has one churn_probability per customer.  Customers without a
+    score or a price count as open customers only.
+    """
+    price, risk = F.col("monthly_charges"), F.col("churn_probability")
+    open_customers = features.filter("churned = 0").select(
+        "customer_id", "customer_segment", "contract_type", nan_to_null(price).alias("monthly_charges")
+    )
+    current = scores.select("customer_id", nan_to_null(risk).alias("churn_probability"))
+    within = F.when(risk < 0, 0.0).when(risk > 1, 1.0).otherwise(risk)
+    return open_customers.join(current, "customer_id", "left").groupBy("customer_segment", "contract_type").agg(
+        F.count(F.lit(1)).alias("open_customers"),
+        F.sum(price).alias("monthly_revenue"),
+        F.sum(F.when(risk.isNotNull(), price)).alias("scored_revenue"),
+        F.sum(within * price).alias("expected_monthly_loss"),
+        F.sum(F.when(risk_tier(risk) == "High", price)).alias("high_tier_revenue"),
+    )

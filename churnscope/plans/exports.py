@@ -13,13 +13,14 @@ from churnscope.operators import profiles as P
 from churnscope.plans.models import DEFAULT_SEED, _model_path, default_model_dir
 from churnscope.plans.profiles import profiles_table
 from churnscope.plans.warehouse import latest_churn_predictions
-from churnscope.session import job_dir, run_concurrently
+from churnscope.session import job_dir, location_key, run_concurrently
 from churnscope.sources.sinks import publish_report, write_report
-from churnscope.sources.warehouse import read_table
+from churnscope.sources.versioned import VersionedTable
+from churnscope.sources.warehouse import read_table, tables_stamp
 
 
-def scored_profiles(spark: SparkSession, location: str) -> DataFrame:
-    """Engineered wide table with the logged current score, its tier and the stored segment."""
+def scored_frame(spark: SparkSession, location: str) -> DataFrame:
+    """Engineered wide table with the logged current score, its tier and the stored segment (no write)."""
     clean = profiles_table(spark, location)
     engineered = P.engineer_features(clean, P.high_spender_threshold(clean))
     return E.scored_profiles(
@@ -27,6 +28,19 @@ def scored_profiles(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def scored_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """The scored customer frame that the dashboard exports share.
+
+    The frame is stored once and every export reads it; it is built anew when
+    the files of a source table have changed.
+    """
+    frame = VersionedTable(spark, f"{job_dir(spark, 'scored_profiles')}/{location_key(location)}")
+    stamp = tables_stamp(spark, location, ["customer_profiles", "churn_predictions", "customers", "customer_segments"])
+    if frame.current_info().get("tables") == stamp:
+        return frame.read()
+    return frame.commit(scored_frame(spark, location), {"tables": stamp})
+
+
 def executive_overview(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 01: five headline figures."""
     return _publish(spark, E.executive_overview(scored_profiles(spark, location)), out, "01_executive_overview")

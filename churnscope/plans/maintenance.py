@@ -114,7 +114,10 @@ def validate_warehouse_tables(spark: SparkSession, location: str, out: str | Non
     check).  Returns one row per (table_name, check).
     """
     base = out or job_dir(spark, "validation", unique=True)
-    known = read_table(spark, location, "customers").select("customer_id").distinct()
+    # stored, so that both sides of the orphan joins are plain shuffles: Spark then
+    # splits the partition of an account that holds a large share of a table
+    read_table(spark, location, "customers").select("customer_id").distinct().write.parquet(f"{base}/_known_ids")
+    known = spark.read.parquet(f"{base}/_known_ids")
 
     def validate(table: str) -> DataFrame:
         df = read_table(spark, location, table)
@@ -148,9 +151,8 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: s
     """
     rows = batch.select(*columns) if current is None else current.select(*columns).unionByName(batch.select(*columns))
     others = [c for c in columns if c != key]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_w")).select(
-        key, *[F.col(f"_w.{c}").alias(c) for c in others]
-    )
+    # rows equal in key and order are copies; fixed-width buffers keep this a hash aggregate
+    return rows.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in others])
 
 
 def upsert_billing_batches(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.columns import nan_to_null
 from churnscope.ml import models as M
 from churnscope.ml import preprocess as PP
 from churnscope.ml import segments as SG
@@ -24,6 +25,7 @@ from churnscope.operators.evaluation import auc_by_group, retention_lift
 from churnscope.operators.exports import cumulative_lift
 from churnscope.plans.maintenance import load_customer_segments_into
 from churnscope.plans.profiles import profiles_table
+from churnscope.plans.warehouse import feature_table
 from churnscope.session import job_dir, location_key
 from churnscope.sources.sinks import write_json_record, write_report
 from churnscope.sources.warehouse import read_table
@@ -64,8 +66,8 @@ def fit_preprocessor(spark: SparkSession, location: str, model_dir: str | None =
         clean.unpersist()
 
 
-def preprocess_features(spark: SparkSession, location: str, model_dir: str | None = None) -> DataFrame:
-    """All customers encoded as the 27 model inputs with the saved statistics; they are fitted first if there are none."""
+def _saved_preprocessor(spark: SparkSession, location: str, model_dir: str | None) -> tuple[list, float | None]:
+    """The saved statistics and high-spender threshold; they are fitted first if there are none."""
     path = f"{model_dir or default_model_dir(spark, location)}/preprocessor"
     try:
         saved = spark.read.parquet(path).collect()
@@ -74,10 +76,32 @@ def preprocess_features(spark: SparkSession, location: str, model_dir: str | Non
             raise
         fit_preprocessor(spark, location, model_dir)
         saved = spark.read.parquet(path).collect()
-    threshold = saved[0]["high_spender_threshold"] if saved else None
+    return saved, saved[0]["high_spender_threshold"] if saved else None
+
+
+def preprocess_features(spark: SparkSession, location: str, model_dir: str | None = None) -> DataFrame:
+    """All customers of the wide extract encoded as the 27 model inputs with the saved statistics."""
+    saved, threshold = _saved_preprocessor(spark, location, model_dir)
     return PP.preprocess(P.engineer_features(profiles_table(spark, location), threshold), saved)
 
 
+def _warehouse_customers(spark: SparkSession, location: str, threshold: float | None) -> DataFrame:
+    """The churn feature table with the derived features that the wide extract gets, NaN as NULL."""
+    features = feature_table(spark, location)
+    doubles = [name for name, kind in features.dtypes if kind == "double"]
+    return P.engineer_features(features.withColumns({c: nan_to_null(F.col(c)) for c in doubles}), threshold)
+
+
+def encode_warehouse_customers(spark: SparkSession, location: str, model_dir: str | None = None) -> DataFrame:
+    """The warehouse's customers as model inputs, so that a model trained on the wide extract can score them.
+
+    Statistics and threshold are those saved from the extract; nothing is
+    fitted on the warehouse, so a customer's row does not depend on the others.
+    """
+    saved, threshold = _saved_preprocessor(spark, location, model_dir)
+    return PP.preprocess(_warehouse_customers(spark, location, threshold), saved)
+
+
 def holdout_split(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train or test side of every customer, 80% / 20%, from a seeded hash of the id."""
     return M.holdout_split(profiles_table(spark, location), seed)
@@ -146,33 +170,65 @@ def _model_path(spark: SparkSession, location: str, kind: str, model_dir: str |
     return path
 
 
+def log_scores(scored: DataFrame, log: str, model_version: str) -> None:
+    """Append a run's customer_id and churn_probability to the score log at ``log``."""
+    scored.select(
+        "customer_id", "churn_probability", F.lit(model_version).alias("model_version"), F.localtimestamp().alias("scored_at")
+    ).write.mode("append").partitionBy("model_version").parquet(log)
+
+
+def logged_scores(spark: SparkSession, log: str) -> DataFrame:
+    """The score log with the newest run of each model version; a repeated run takes the place of the earlier one."""
+    runs = spark.read.schema("customer_id string, churn_probability double, scored_at timestamp_ntz, model_version string").parquet(log)
+    newest = runs.groupBy("model_version").agg(F.max("scored_at").alias("scored_at"))
+    return runs.join(newest, ["model_version", "scored_at"]).select("customer_id", "churn_probability", "model_version", "scored_at")
+
+
+def _store_scores(spark: SparkSession, model: M.TrainedModel, engineered: DataFrame, path: str, log: str) -> DataFrame:
+    """Score engineered customers, write the result below ``path`` and add it to the log."""
+    out = f"{path}/scores/{uuid.uuid4().hex}"
+    M.scores_with_tiers(model.score(engineered)).write.parquet(out)
+    stored = spark.read.parquet(out)
+    log_scores(stored, log, model.version)
+    return stored
+
+
 def score_customers(
     spark: SparkSession,
     location: str,
     model_dir: str | None = None,
     score_log: str | None = None,
-    model_version: str = "gbt_current",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Score every customer with the saved boosted-tree model and tier them.
 
     The model is trained first when its folder is empty.  Scores are joined
-    by customer_id; the run is appended to a score log (customer_id,
-    churn_probability, model_version, scored_at).
+    by customer_id; the run is added to a score log (customer_id,
+    churn_probability, model_version, scored_at) under the model's own version.
     """
     path = _model_path(spark, location, M.BOOSTED_TREES, model_dir, seed)
     model = M.load_model(spark, path)
     engineered = P.engineer_features(profiles_table(spark, location), model.high_spender_threshold)
-    scored = M.scores_with_tiers(model.score(engineered))
-    out = f"{path}/scores/{uuid.uuid4().hex}"
-    scored.write.parquet(out)
-    stored = spark.read.parquet(out)
-    log = score_log or f"{path}/score_log"
-    stored.select(
-        "customer_id", "churn_probability", F.lit(model_version).alias("model_version"),
-        F.localtimestamp().alias("scored_at"),
-    ).write.mode("append").parquet(log)
-    return stored
+    return _store_scores(spark, model, engineered, path, score_log or f"{path}/score_log")
+
+
+def score_warehouse_customers(
+    spark: SparkSession,
+    location: str,
+    model_dir: str | None = None,
+    score_log: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Scheduled scoring of the warehouse's customers with the saved boosted-tree model.
+
+    The run is added to a score log of its own; repeating it with the same
+    model replaces its rows there.
+    """
+    path = _model_path(spark, location, M.BOOSTED_TREES, model_dir, seed)
+    model = M.load_model(spark, path)
+    customers = _warehouse_customers(spark, location, model.high_spender_threshold)
+    stored = _store_scores(spark, model, customers, path, score_log or f"{path}/warehouse_score_log")
+    return stored.withColumn("model_version", F.lit(model.version))
 
 
 def auc_roc(spark: SparkSession, location: str, seed: int = DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:

@@ -199,3 +199,8 @@ def support_before_churn(spark: SparkSession, location: str, as_of: _dt.datetime
     return reports.support_before_churn(
         read_table(spark, location, "customers"), read_table(spark, location, "support_tickets"), as_of
     )
+
+
+def revenue_at_risk(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue expected to be lost to churn per customer segment and contract type."""
+    return reports.revenue_at_risk(feature_table(spark, location), latest_churn_predictions(spark, location))

@@ -68,7 +68,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 # Layout version of stored state (models, keyed tables, stream checkpoints):
 # a change of stored schemas moves state to a new folder instead of resuming
 # state written in another layout.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:

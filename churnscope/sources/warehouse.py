@@ -8,8 +8,10 @@ of the jobs are pushed into the Parquet scan by the optimizer.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.sources.schemas import TABLES
 
@@ -18,6 +20,14 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def tables_stamp(spark: SparkSession, location: str, names: list[str]) -> str:
+    """Identity of the tables' present files, from their paths, sizes and modification times."""
+    parts = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+    files = [spark.read.parquet(table_path(location, n)).select(F.xxhash64(*parts).alias("file")).distinct() for n in names]
+    n, total = reduce(DataFrame.union, files).agg(F.count("file"), F.sum(F.col("file").cast("decimal(20,0)"))).first()
+    return f"{n}:{total}"
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(location, name))

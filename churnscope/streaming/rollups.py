@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from churnscope.constants import CATEGORY_VALUES
 from churnscope.functions.columns import canonical_category
-from churnscope.streaming.sources import as_event_time
 
 ENGAGEMENT_SCHEMA = T.StructType(
     [
@@ -31,24 +30,21 @@ ENGAGEMENT_SCHEMA = T.StructType(
 )
 
 
-def engagement_rollup(logins: DataFrame, copy_delay: str = "2 days", session_delay: str = "30 days") -> DataFrame:
+def engagement_rollup(logins: DataFrame) -> DataFrame:
     """Per-customer sessions, records, mean duration and activity span, as a running aggregate.
 
-    Records are de-duplicated on (session_id, created_at) and sessions on
-    session_id, each within a watermark on arrival time: ``copy_delay``
-    bounds how late a copy may arrive after its original, ``session_delay``
-    how far apart in arrival the records of one session may be.
+    Records count once per (session_id, created_at) and sessions once per
+    session_id.  Both are remembered for good rather than within a watermark,
+    so a copy, or a file older than those already read, may turn up at any time.
     """
-    w = logins.withColumn("_arrival", as_event_time("ingested_at")).withWatermark("_arrival", copy_delay)
-    records = w.dropDuplicatesWithinWatermark(["session_id", "created_at"]).select(
+    records = logins.dropDuplicates(["session_id", "created_at"]).select(
         "customer_id",
         F.lit(1).alias("_record"),
         F.lit(0).alias("_session"),
         "session_duration_mins",
         "created_at",
     )
-    sessions_w = logins.withColumn("_arrival", as_event_time("ingested_at")).withWatermark("_arrival", session_delay)
-    sessions = sessions_w.dropDuplicatesWithinWatermark(["session_id"]).select(
+    sessions = logins.dropDuplicates(["session_id"]).select(
         "customer_id",
         F.lit(0).alias("_record"),
         F.lit(1).alias("_session"),
@@ -147,31 +143,22 @@ def counting_activity(logins: DataFrame, close_after: _dt.timedelta = _dt.timede
     ).filter(F.col("ingested_at") <= F.col("close_at"))
 
 
-def daily_active_pairs(
-    logins: DataFrame, pair_delay: str = "35 days", close_after: _dt.timedelta = _dt.timedelta(hours=48)
-) -> DataFrame:
+def daily_active_pairs(logins: DataFrame, close_after: _dt.timedelta = _dt.timedelta(hours=48)) -> DataFrame:
     """New distinct (day, customer) and (day, session) pairs among counting rows.
 
-    Each pair is kept once by a de-duplication within ``pair_delay`` of
-    arrival time: how long rows of one day can keep arriving, from the
-    earliest possible arrival of a row dated that day to the day's close.
+    Whether a row counts depends on its own arrival time alone, and seen pairs
+    are remembered for good, so the order in which files are read is free.
     Rows are exploded to one pair per customer and one per session, so the
     state is spread by id and a hot account does not concentrate it.
     """
-    rows = counting_activity(logins, close_after).withColumn("_arrival", as_event_time("ingested_at"))
-    pairs = rows.select(
-        "activity_date",
-        "_arrival",
-        "ingested_at",
-        "close_at",
-        F.explode(
-            F.array(
-                F.struct(F.lit("c").alias("kind"), F.col("customer_id").alias("id")),
-                F.struct(F.lit("s").alias("kind"), F.col("session_id").cast("string").alias("id")),
-            )
-        ).alias("p"),
-    ).select("activity_date", "_arrival", "ingested_at", "close_at", "p.kind", "p.id")
-    return pairs.withWatermark("_arrival", pair_delay).dropDuplicatesWithinWatermark(["activity_date", "kind", "id"])
+    customer = F.struct(F.lit("c").alias("kind"), F.col("customer_id").alias("id"))
+    session = F.struct(F.lit("s").alias("kind"), F.col("session_id").cast("string").alias("id"))
+    pairs = counting_activity(logins, close_after).select(
+        "activity_date", "ingested_at", "close_at", F.explode(F.array(customer, session)).alias("p")
+    )
+    return pairs.select("activity_date", "ingested_at", "close_at", "p.kind", "p.id").dropDuplicates(
+        ["activity_date", "kind", "id"]
+    )
 
 
 DAILY_STATE_SCHEMA = T.StructType(
@@ -190,8 +177,9 @@ def merge_daily_counts(current: DataFrame | None, batch_pairs: DataFrame, batch_
     """Add a micro-batch of new pairs to the per-day counts and close days whose time has passed.
 
     A day closes in the first batch after which some row arrived later than
-    the day's close time; ``closed_in_batch`` records that batch, so each
-    day is emitted exactly once.  The table has one row per day.
+    the day's close time; ``closed_in_batch`` records that batch.  Rows that
+    arrived in time but are read after their day was closed open it again, so
+    that it closes with the right counts.  The table has one row per day.
     """
     add = batch_pairs.groupBy("activity_date").agg(
         F.count_if(F.col("kind") == "c").alias("_c"),
@@ -200,24 +188,15 @@ def merge_daily_counts(current: DataFrame | None, batch_pairs: DataFrame, batch_
         F.max("ingested_at").alias("_arr"),
     )
     if current is None:
-        spark = batch_pairs.sparkSession
-        current = spark.createDataFrame([], DAILY_STATE_SCHEMA)
+        current = batch_pairs.sparkSession.createDataFrame([], DAILY_STATE_SCHEMA)
     latest = F.greatest(current.agg(F.max("max_arrival")).scalar(), add.agg(F.max("_arr")).scalar())
     merged = current.join(add, "activity_date", "full").select(
         "activity_date",
         (F.coalesce("active_customers", F.lit(0)) + F.coalesce("_c", F.lit(0))).cast("long").alias("active_customers"),
         (F.coalesce("sessions", F.lit(0)) + F.coalesce("_s", F.lit(0))).cast("long").alias("sessions"),
         F.coalesce("close_at", "_close").alias("close_at"),
-        "closed_in_batch",
-    )
-    merged = merged.withColumn("_latest", latest).select(
-        "activity_date",
-        "active_customers",
-        "sessions",
-        "close_at",
-        F.when(
-            F.col("closed_in_batch").isNull() & (F.col("_latest") > F.col("close_at")), F.lit(batch_id)
-        ).otherwise(F.col("closed_in_batch")).cast("long").alias("closed_in_batch"),
-        F.col("_latest").alias("max_arrival"),
+        F.when(F.col("_c").isNull(), F.col("closed_in_batch")).alias("closed_in_batch"),
+        latest.alias("max_arrival"),
     )
-    return merged
+    closes = F.when(F.col("max_arrival") > F.col("close_at"), F.lit(batch_id).cast("long"))
+    return merged.withColumn("closed_in_batch", F.coalesce("closed_in_batch", closes))

@@ -8,7 +8,6 @@ checkpoint makes a restarted query skip files it already processed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope.sources.schemas import TABLES
 from churnscope.sources.warehouse import table_path
@@ -36,8 +35,3 @@ def read_stream(spark: SparkSession, location: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(spark, location, name))
-
-
-def as_event_time(col: str) -> F.Column:
-    """A UTC wall-clock column as a zoned timestamp, as watermarks require (session zone UTC)."""
-    return F.col(col).cast("timestamp")

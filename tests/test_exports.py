@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope.operators import exports as E
 from churnscope.plans import exports as X
@@ -73,3 +74,13 @@ def test_cumulative_lift_ends_at_one(spark, small_dir):
     assert rows[-1].cumulative_lift == pytest.approx(1.0, rel=1e-12)
     sizes = [r.n_customers for r in rows]
     assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
+
+
+def test_exports_share_the_stored_frame_until_a_table_changes(spark, tiny_dir, tmp_path):
+    for name in ["customer_profiles", "churn_predictions", "customers", "customer_segments"]:
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    first, again = X.scored_profiles(spark, str(tmp_path)), X.scored_profiles(spark, str(tmp_path))
+    assert first.inputFiles() == again.inputFiles()
+    profiles = spark.read.parquet(f"{tiny_dir}/customer_profiles.parquet").limit(1)
+    profiles.withColumn("customer_id", F.lit("new")).write.mode("append").parquet(str(tmp_path / "customer_profiles.parquet"))
+    assert X.scored_profiles(spark, str(tmp_path)).count() == first.count() + 1

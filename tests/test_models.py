@@ -13,6 +13,7 @@ from churnscope.ml import preprocess as PP
 from churnscope.ml import segments as SG
 from churnscope.plans import models as PM
 from churnscope.plans.profiles import profiles_table
+from churnscope.plans.warehouse import feature_table
 from compare import assert_same_rows, rows_of_spark
 
 
@@ -77,8 +78,27 @@ def test_saved_model_reproduces_held_out_scores(spark, small_dir, trained, tmp_p
     joined = held_out.join(scored.withColumnRenamed("churn_probability", "again"), "customer_id")
     assert joined.filter(F.abs(F.col("churn_probability") - F.col("again")) > 1e-12).count() == 0
     assert joined.count() == held_out.count()
-    log = spark.read.parquet(str(tmp_path / "log"))
+    PM.score_customers(spark, small_dir, model_dir=model_dir, score_log=str(tmp_path / "log"))
+    log = PM.logged_scores(spark, str(tmp_path / "log"))
     assert log.columns == ["customer_id", "churn_probability", "model_version", "scored_at"]
+    assert log.count() == scored.count()  # the second run took the place of the first
+
+
+def test_warehouse_customers_are_encoded_and_scored_with_saved_state(spark, small_dir, trained, tmp_path):
+    model_dir, _ = trained
+    PM.fit_preprocessor(spark, small_dir, model_dir)
+    encoded = PM.encode_warehouse_customers(spark, small_dir, model_dir)
+    assert encoded.columns == PM.preprocess_features(spark, small_dir, model_dir).columns
+    saved = {r.column_name: r for r in spark.read.parquet(f"{model_dir}/preprocessor").collect()}
+    charges = saved["monthly_charges"]
+    raw = feature_table(spark, small_dir).select("customer_id", F.col("monthly_charges").alias("raw"))
+    expected = (F.coalesce("raw", F.lit(charges.fill_number)) - charges.mean) / charges.scale
+    paired = encoded.join(raw, "customer_id")
+    assert paired.count() == encoded.count() == raw.count()
+    assert paired.filter(F.abs(F.col("monthly_charges") - expected) > 1e-9).count() == 0
+    scored = PM.score_warehouse_customers(spark, small_dir, model_dir, str(tmp_path / "log"))
+    assert scored.count() == raw.count() and scored.select("model_version").distinct().count() == 1
+    assert scored.filter("churn_probability between 0 and 1").count() == scored.count()
 
 
 def test_feature_importance_ranks(spark, small_dir, trained, tmp_path):

@@ -24,6 +24,7 @@ JOBS = [
     PR.correlation_matrix,
     PR.signal_lift,
     X.scored_profiles,
+    X.scored_frame,
 ]
 
 

@@ -70,12 +70,33 @@ def test_daily_spend_with_static_customers(spark, arrivals, tmp_path):
     assert_same_rows(rows_of_spark(got), rows_of_duck(con, Q.STREAM_DAILY_SPEND_SQL))
 
 
-def test_daily_active_closes_days(spark, arrivals, tmp_path):
+def test_daily_active_closes_days_once(spark, arrivals, tmp_path):
     location, con = arrivals
-    got = S.stream_daily_active_customers(spark, location, base=str(tmp_path))
+    open_days = S.stream_daily_active_customers(spark, location, base=str(tmp_path), input_ended=False, files_per_batch=1)
+    assert open_days.count() > 0
+    got = S.stream_daily_active_customers(spark, location, base=str(tmp_path), files_per_batch=1)
     assert_same_rows(rows_of_spark(got), rows_of_duck(con, Q.STREAM_DAILY_ACTIVE_SQL))
-    emitted = S.stream_daily_active_customers(spark, location, base=str(tmp_path), emitted_only=True)
-    assert 0 < emitted.count() <= got.count()
+    assert open_days.count() < got.count()
+    written = spark.read.parquet(str(tmp_path / "table" / "closed"))
+    assert written.select("batch_id").distinct().count() > 1
+    assert written.count() == got.count()  # no day is written out twice
+
+
+def test_older_files_after_newer_ones(spark, small_dir, tmp_path):
+    """A backfill that turns up after the stream has moved on is merged, not dropped."""
+    location = str(tmp_path / "data")
+    folder = os.path.join(location, "login_sessions.parquet")
+    logins = read_table(spark, small_dir, "login_sessions")
+    newer = F.col("ingested_at") >= F.lit("2024-10-01").cast("timestamp_ntz")
+    logins.filter(newer).coalesce(1).write.parquet(folder)
+    jobs = [(S.stream_engagement_rollup, Q.STREAM_ENGAGEMENT_SQL), (S.stream_daily_active_customers, Q.STREAM_DAILY_ACTIVE_SQL)]
+    for job, _ in jobs:
+        job(spark, location, base=str(tmp_path / job.__name__))
+    logins.filter(~newer).coalesce(1).write.mode("append").parquet(folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW login_sessions AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    for job, sql in jobs:
+        assert_same_rows(rows_of_spark(job(spark, location, base=str(tmp_path / job.__name__))), rows_of_duck(con, sql))
 
 
 def test_restart_after_new_files(spark, small_dir, tmp_path):
