@@ -6,8 +6,11 @@ How short a shared prefix may be follows from the recall asked for: it is
 shortened from the full signature until enough pairs at the similarity
 threshold would share one in some tree.  Each text is paired with its nearest
 neighbours in every tree, so the number of candidates is in proportion to the
-number of texts however large a group of copies is.  Candidates are verified on
-their whole shingle sets, and verified links tie texts into groups.
+number of texts however large a group of copies is.  Candidates are compared on their
+whole shingle sets and tied into circles at a lower similarity: one that any two
+texts with a common near-duplicate have.  Inside a circle every link is found,
+whether or not the forest proposed it, and without listing pairs: see
+``links_in_circles``.  Links tie texts into groups.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.texts import SpanHashes, mix, pieces, read_table, word_spans
@@ -25,10 +29,14 @@ from churnscope.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+CIRCLE = 0.6  # least similarity of two texts that are both near to a third
 TREES = 10
 DEPTH = 6
 RECALL = 0.9999
 NEIGHBOURS = 2  # before a text in each tree
+APART = 9  # sets x and y have a similarity of 0.8 or more exactly if 9 * |x ^ y| <= |x| + |y|
+BLOCK = 256  # texts on each side of one comparison of blocks
+COLUMNS = 4096  # shingles compared at once
 
 
 def shortest_prefix(trees: int = TREES, depth: int = DEPTH, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -135,14 +143,20 @@ def neighbour_pairs(forest: DataFrame, shared: int) -> DataFrame:
     return pairs.union(forest.sparkSession.createDataFrame(sorted(across), "a string, b string")).distinct()
 
 
-def verified_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs whose whole shingle sets have a Jaccard similarity of at least ``SIMILARITY``."""
+def whole_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, shingles) of the texts whose node is in ``members``, once each."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [hashes[a:b].tobytes() for hashes, starts in shingle_sets(batch.column("text")) for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
+    return texts.join(members, "node", "left_semi").mapInArrow(collect, "node string, shingles binary").dropDuplicates(["node"])
+
+
+def verified_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs whose whole shingle sets have a Jaccard similarity of at least ``CIRCLE``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
@@ -150,11 +164,10 @@ def verified_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
-                alike.append(common >= SIMILARITY * (len(both) - common))
+                alike.append(common >= CIRCLE * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = texts.join(members, "node", "left_semi").mapInArrow(collect, "node string, shingles binary").dropDuplicates(["node"])
+    sets = whole_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     with_both = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     return with_both.mapInArrow(compare, "a string, b string")
@@ -180,19 +193,135 @@ def link_groups(links: DataFrame) -> DataFrame:
             return groups
 
 
+def differences(texts: DataFrame, circles: DataFrame) -> DataFrame:
+    """Every text of a circle by what parts it from the circle's first text: (group, node, size, apart, slack).
+
+    ``apart`` holds the shingles that only one of the two has.  ``slack`` is the
+    size of the text's set less ``APART`` times that of ``apart``.
+    """
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, apart = [], []
+            for x, first in zip(batch.column("shingles").to_pylist(), batch.column("first").to_pylist()):
+                sizes.append(len(x) // 8)
+                apart.append(np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(first, np.uint64), assume_unique=True).tobytes())
+            columns = [batch.column("group"), batch.column("node"), pa.array(sizes, pa.int64()), pa.array(apart, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "node", "size", "apart"])
+
+    sets = whole_sets(texts, circles)
+    first = sets.join(circles.where("node = group"), "node").select("group", F.col("shingles").alias("first"))
+    rows = sets.join(circles, "node").join(first, "group").mapInArrow(differ, "group string, node string, size long, apart binary")
+    return rows.withColumn("slack", F.col("size") - APART * F.length("apart") / 8).withColumn("slack", F.col("slack").cast("long"))
+
+
+def overlaps(x: list[bytes], y: list[bytes]) -> np.ndarray:
+    """Number of shingles that each set of ``x`` has in common with each set of ``y``."""
+    values = [np.frombuffer(b"".join(sets), np.uint64) for sets in (x, y)]
+    shared = np.intersect1d(*values)
+    sides = []
+    for sets, hashes in zip((x, y), values):
+        place = np.searchsorted(shared, hashes)
+        known = np.r_[shared, 0].astype(np.uint64)[place] == hashes
+        known &= place < len(shared)
+        sides.append((len(sets), np.repeat(np.arange(len(sets)), [len(s) // 8 for s in sets])[known], place[known]))
+    common = np.zeros((len(x), len(y)), np.float32)
+    for begin in range(0, len(shared), COLUMNS):
+        has = []
+        for count, rows, place in sides:
+            here = (place >= begin) & (place < begin + COLUMNS)
+            has.append(np.zeros((count, COLUMNS), np.float32))
+            has[-1][rows[here], place[here] - begin] = 1
+        common += has[0] @ has[1].T
+    return common.astype(np.int64)
+
+
+def joined(near: np.ndarray) -> np.ndarray:
+    """The least row that each row, then each column, is joined to by a chain of true cells; without one, the count of rows."""
+    rows, none = np.arange(len(near)), len(near)
+    while True:
+        columns = np.where(near, rows[:, None], none).min(0, initial=none)
+        after = np.minimum(rows, np.where(near, columns, none).min(1, initial=none))
+        if (after == rows).all():
+            return np.r_[np.where(near.any(1), rows, none), columns]
+        rows = after
+
+
+def tally(table: pa.Table) -> pa.Table:
+    """Links between two blocks of a circle that the slacks leave open: their number per text, and a text they lead to."""
+    sides = [table.filter(table["asks"]), table.filter(pc.invert(table["asks"]))]
+    sets = [side["apart"].to_pylist() for side in sides]
+    size, slack = ([side[name].to_numpy() for side in sides] for name in ("size", "slack"))
+    node = [np.array(side["node"].to_pylist(), "U32") for side in sides]
+    only = [np.array([len(s) // 8 for s in side], np.int64) for side in sets]
+    earlier = (slack[0][:, None] < slack[1]) | ((slack[0][:, None] == slack[1]) & (node[0][:, None] < node[1]))
+    apart = only[0][:, None] + only[1] - 2 * overlaps(*sets)
+    near = earlier & (slack[0][:, None] + slack[1] < 0) & (APART * apart <= size[0][:, None] + size[1])
+    leads = joined(near)
+    linked = leads < len(near)
+    found = [np.concatenate(node)[linked], node[0][leads[linked]], np.r_[near.sum(1), near.sum(0)][linked].astype(np.int64)]
+    return pa.table([pa.array(found[0], pa.string()), pa.array(found[1], pa.string()), pa.array(found[2])], ["node", "near", "n"])
+
+
+def links_in_circles(texts: DataFrame, circles: DataFrame) -> DataFrame:
+    """(node, near, n): texts with n links each to others of their circle, and a text that these links lead to.
+
+    A text can have several rows; their links add up.  Two texts differ by no
+    more than both differ from the circle's first text.  So where their slacks
+    add up to zero or more, they are near, and a running total over the slacks of
+    a circle counts all such links at once; they all lead to the text of greatest
+    slack.  The other pairs have a text of negative slack; they are compared on
+    their differences, in blocks, which yield counts and no pairs.
+    """
+    rows = differences(texts, circles).checkpoint()
+    slacks = rows.groupBy("group", "slack").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("near"))
+    marks = slacks.select("group", (-F.col("slack")).alias("place"), "n", "near", F.lit(None).cast("long").alias("slack")).union(
+        slacks.select("group", F.col("slack").alias("place"), F.lit(0).cast("long"), F.lit(None).cast("string"), "slack")
+    )
+    total = F.sum("n").over(Window.partitionBy("group").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    greatest = F.min(F.when(F.col("slack").isNull(), F.struct("place", "near"))).over(Window.partitionBy("group"))["near"]
+    reached = marks.select("group", "slack", total.alias("reached"), greatest.alias("near")).where("slack is not null")
+    itself = F.when(F.col("slack") >= 0, 1).otherwise(0)
+    sure = rows.select("group", "node", "slack").join(reached, ["group", "slack"]).select("node", "near", (F.col("reached") - itself).alias("n"))
+
+    blocks = rows.groupBy("group").agg(
+        F.min("slack").alias("least"),
+        F.ceil(F.count_if(F.col("slack") < 0) / BLOCK).alias("asking"),
+        F.ceil(F.count(F.lit(1)) / BLOCK).alias("asked"),
+    )
+    # a text whose slack makes up for the least one of its circle has no open pairs
+    open_rows = rows.join(blocks.where("asking > 0"), "group").where("slack + least < 0")
+
+    def side(asks: bool, own: str, other: str) -> DataFrame:
+        there = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
+        place = F.pmod(F.xxhash64("node"), F.col(own)).alias(own)
+        own_rows = open_rows.where("slack < 0") if asks else open_rows
+        return own_rows.select("group", "node", "size", "apart", "slack", F.lit(asks).alias("asks"), place, there)
+
+    both = side(True, "asking", "asked").unionByName(side(False, "asked", "asking"))
+    checked = both.groupBy("group", "asking", "asked").applyInArrow(tally, "node string, near string, n long")
+    return sure.where("n > 0").union(checked)
+
+
 def text_node(text: str = "text") -> Column:
     """Identity of a text; null counts as empty."""
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def text_groups(texts: DataFrame) -> DataFrame:
+    """(node, group, n_links) of every text that is near another one."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    pairs = neighbour_pairs(forest_rows(texts), shortest_prefix())
+    links = links_in_circles(texts, link_groups(verified_pairs(texts, pairs))).checkpoint()
+    counts = links.groupBy("node").agg(F.sum("n").alias("n_links"))
+    return link_groups(links.select(F.col("node").alias("a"), F.col("near").alias("b"))).join(counts, "node")
+
+
 def text_classes(rows: DataFrame, key: str) -> DataFrame:
-    """One row per distinct text: node, class_id, group_id, leader (the node that stands for its group) and n_links."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    texts = rows.select(F.col(key).alias("_key"), F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.md5("text"))
-    pairs = neighbour_pairs(forest_rows(texts.select("node", "text")), shortest_prefix())
-    links = verified_links(texts.select("node", "text"), pairs).checkpoint()
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = texts.groupBy("node").agg(F.min("_key").alias("class_id")).join(counts, "node", "left").join(link_groups(links), "node", "left")
+    """One row per distinct text: node, class_id, group_id leader (the node that stands for its group) and n_links."""
+    texts = rows.select(F.col(key).alias("_key"), text_node().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+    groups = text_groups(texts.select("node", "text"))
+    classes = texts.groupBy("node").agg(F.min("_key").alias("class_id")).join(groups, "node", "left")
     classes = classes.withColumn("group", F.coalesce("group", "node"))
     least = classes.groupBy("group").agg(F.min("class_id").alias("group_id"), F.min(F.struct("class_id", "node")).alias("leader"))
     return classes.join(least, "group").select(
@@ -204,8 +333,8 @@ def near_duplicate_groups(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per row of (key, text): the class of equal texts, the group of near-duplicates, and the links of its text.
 
     ``class_id`` and ``group_id`` are the least keys in the class and in the group.
-    ``n_links`` counts the verified links between its text and other texts.  A
-    null text counts as empty, and texts without words are near nothing but
+    ``n_links`` is the number of other texts in the group that its text is near to.
+    A null text counts as empty, and texts without words are near nothing but
     their equals.
     """
     classes = text_classes(rows, key).drop("leader")
