@@ -144,24 +144,27 @@ def neighbour_pairs(forest: DataFrame, shared: int) -> DataFrame:
 
 
 def whole_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, shingles) of the texts whose node is in ``members``, once each."""
+    """(node, shingles) of the texts whose node is in ``members``, once each.
+
+    Half of each hash is kept: enough to tie circles, whose links are found on whole hashes.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [hashes[a:b].tobytes() for hashes, starts in shingle_sets(batch.column("text")) for a, b in zip(starts, starts[1:])]
+            sets = [hashes[a:b].astype(np.uint32).tobytes() for hashes, starts in shingle_sets(batch.column("text")) for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     return texts.join(members, "node", "left_semi").mapInArrow(collect, "node string, shingles binary").dropDuplicates(["node"])
 
 
 def verified_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs whose whole shingle sets have a Jaccard similarity of at least ``CIRCLE``."""
+    """Pairs whose shingle sets have a Jaccard similarity of at least ``CIRCLE``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
                 alike.append(common >= CIRCLE * (len(both) - common))
@@ -201,18 +204,22 @@ def differences(texts: DataFrame, circles: DataFrame) -> DataFrame:
     """
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+            return (hashes[a:b] for hashes, starts in shingle_sets(texts) for a, b in zip(starts, starts[1:]))
+
         for batch in batches:
             sizes, apart = [], []
-            for x, first in zip(batch.column("shingles").to_pylist(), batch.column("first").to_pylist()):
-                sizes.append(len(x) // 8)
-                apart.append(np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(first, np.uint64), assume_unique=True).tobytes())
+            for x, first in zip(sets(batch.column("text")), sets(batch.column("first"))):
+                sizes.append(len(x))
+                apart.append(np.setxor1d(x, first, assume_unique=True).tobytes())
             columns = [batch.column("group"), batch.column("node"), pa.array(sizes, pa.int64()), pa.array(apart, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["group", "node", "size", "apart"])
 
-    sets = whole_sets(texts, circles)
-    first = sets.join(circles.where("node = group"), "node").select("group", F.col("shingles").alias("first"))
-    rows = sets.join(circles, "node").join(first, "group").mapInArrow(differ, "group string, node string, size long, apart binary")
-    return rows.withColumn("slack", F.col("size") - APART * F.length("apart") / 8).withColumn("slack", F.col("slack").cast("long"))
+    # texts move, not their shingles, which are larger and do not compress
+    members = texts.join(circles, "node").dropDuplicates(["node"])
+    first = members.where("node = group").select("group", F.col("text").alias("first"))
+    rows = members.join(first, "group").mapInArrow(differ, "group string, node string, size long, apart binary")
+    return rows.withColumn("slack", (F.col("size") - APART * F.length("apart") / 8).cast("long"))
 
 
 def overlaps(x: list[bytes], y: list[bytes]) -> np.ndarray:
