@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.constants import AS_OF
-from churnscope.operators import reports, rollups, scores
+from churnscope.operators import monitoring, reports, rollups, scores
 from churnscope.operators.evaluation import auc_by_group, retention_lift as _retention_lift
 from churnscope.sources.sinks import publish_report, write_json_record, write_report, write_table
 from churnscope.sources.warehouse import read_table, read_warehouse
@@ -204,3 +204,15 @@ def support_before_churn(spark: SparkSession, location: str, as_of: _dt.datetime
 def revenue_at_risk(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue expected to be lost to churn per customer segment and contract type."""
     return reports.revenue_at_risk(feature_table(spark, location), latest_churn_predictions(spark, location))
+
+
+def score_drift_by_version(spark: SparkSession, location: str) -> DataFrame:
+    """Shift of the logged scores from each model version to the next, per decile, to see drift before tiers are reset."""
+    return monitoring.score_drift(read_table(spark, location, "churn_predictions"))
+
+
+def inactivity_outcomes(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Customers who came back, left or stayed silent after 7 to 180 days without a login, to check the inactivity rule."""
+    return monitoring.inactivity_outcomes(
+        read_table(spark, location, "login_sessions"), read_table(spark, location, "customers"), as_of
+    )
