@@ -1,11 +1,12 @@
 """Find benchmark items that leaked into a corpus, edited copies included.
 
-Seeds are word triples of the items.  How often each occurs in the whole corpus
-is counted first, and of every few neighbouring triples only the rarest serves
-as a seed, so common phrases raise no alarms and every stretch of an item keeps
-one.  Where a seed turns up in a document, the passage around it is aligned with
-the item word by word (Smith-Waterman), which forgives replaced, added and
-missing words.  The score is the alignment's share of a perfect match.
+Seeds are all word triples of the items.  They are looked up in every document,
+also with one added word inside.  An edit breaks at most three triples, so a copy
+that is good enough to count keeps a known share of its item's triples, however
+its edits are spread.  Passages with fewer are ruled out without loss, which
+spares common phrases.  The others are aligned with the item word by word
+(Smith-Waterman), which forgives replaced, added and missing words.  The score is
+the alignment's share of a perfect match.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from churnscope.llm.texts import SpanHashes, pieces, read_table, word_spans
+from churnscope.llm.texts import SpanHashes, mix, pieces, powers, read_table, word_spans
 
 SEED_WORDS = 3
-STRETCH = 5  # neighbouring triples of which the rarest is a seed
 PENALTY = 1.0  # for a replaced, added or missing word; a match counts 1
 LEAKED = 0.5
 ITEM_BYTES = 64 << 20  # item text held by the tasks at a time
+SEED_HITS = 2_000_000  # pairs of a place in a text and a place in an item looked at together
 
 _GAPS = np.ones(256, bool)
 _GAPS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
@@ -38,6 +39,14 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         yield first, SpanHashes(data)(starts, ends), words
 
 
+def triples(words: np.ndarray) -> list[np.ndarray]:
+    """Hash of the triple at each word: of three words in a row, then of the same with a word added before the third or the second."""
+    tokens = mix(words + np.uint64(1))
+    weights = powers(SEED_WORDS)
+    places = [(0, 1, 2), (0, 1, 3), (0, 2, 3)]
+    return [mix(sum(tokens[p : max(len(tokens) - at[-1], 0) + p] * w for p, w in zip(at, weights))) for at in places]
+
+
 class Seeds:
     """Benchmark items as word sequences, with their triples to look up."""
 
@@ -46,68 +55,80 @@ class Seeds:
         self.words: list[np.ndarray] = []
         for _, hashes, words in word_hashes(pa.array([t for _, t in items], pa.string())):
             self.words += np.split(hashes, words[1:-1]) if len(words) > 1 else []
-        grams = [SpanHashes(w).windows(SEED_WORDS) for w in self.words]
-        self.sizes = [len(g) for g in grams]
-        self.item = np.repeat(np.arange(len(grams)), self.sizes)
-        self.place = np.concatenate([np.zeros(0, int), *(np.arange(n) for n in self.sizes)])
-        self.grams = np.concatenate([np.zeros(0, np.uint64), *grams])
-        self.index()
-
-    def index(self) -> None:
-        order = np.argsort(self.grams, kind="stable")
-        self.grams, self.item, self.place = self.grams[order], self.item[order], self.place[order]
-        self.keys, self.begin, self.count = np.unique(self.grams, return_index=True, return_counts=True)
+        sizes = np.array([len(w) for w in self.words], int)
+        lost = sizes - np.ceil(LEAKED * sizes).astype(int)  # what a copy's edits may take from a perfect score
+        # a replaced or missing word costs two and breaks up to three triples; an added one, or one beyond the ends, costs one and breaks one
+        self.least = np.maximum(sizes - SEED_WORDS + 1 - 3 * lost // 2, 1)
+        self.reach = np.maximum(sizes + lost, 1)  # words that a copy can span
+        grams = [triples(w)[0] for w in self.words]
+        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        self.place = np.concatenate([np.zeros(0, int), *(np.arange(len(g)) for g in grams)])
+        grams = np.concatenate([np.zeros(0, np.uint64), *grams])
+        order = np.argsort(grams, kind="stable")
+        self.item, self.place = self.item[order], self.place[order]
+        self.keys, self.begin, self.count = np.unique(grams[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << 22, bool)
         self.filter[(self.keys >> np.uint64(42)).astype(int)] = True
 
     def hits(self, hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word positions where a triple of some item begins, and its number among the keys."""
-        grams = SpanHashes(hashes).windows(SEED_WORDS)
-        at = np.flatnonzero(self.filter[(grams >> np.uint64(42)).astype(int)])
-        key = np.minimum(np.searchsorted(self.keys, grams[at]), max(len(self.keys) - 1, 0))
-        found = self.keys[key] == grams[at] if len(self.keys) else np.zeros(len(at), bool)
-        at, key = at[found], key[found]
-        row = np.searchsorted(words, at, side="right")
-        inside = at + SEED_WORDS <= words[np.minimum(row, len(words) - 1)]
-        return at[inside], key[inside]
-
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keep the triples that are the rarest of some stretch of their item."""
-        often = np.repeat(counts, self.count)
-        order = np.lexsort((self.place, self.item))
-        kept = np.zeros(len(order), bool)
-        for size, part in zip(self.sizes, np.split(order, np.cumsum(self.sizes)[:-1])):
-            if size:
-                views = np.lib.stride_tricks.sliding_window_view(often[part], min(STRETCH, size))
-                kept[part[np.arange(len(views)) + views.argmin(1)]] = True
-        self.grams, self.item, self.place = self.grams[kept], self.item[kept], self.place[kept]
-        self.index()
+        """Word positions, in order, where a triple of some item begins, and its number among the keys."""
+        found = [(np.zeros(0, int), np.zeros(0, int))]
+        for added, grams in enumerate(triples(hashes)):
+            at = np.flatnonzero(self.filter[(grams >> np.uint64(42)).astype(int)])
+            key = np.minimum(np.searchsorted(self.keys, grams[at]), max(len(self.keys) - 1, 0))
+            same = self.keys[key] == grams[at] if len(self.keys) else np.zeros(len(at), bool)
+            at, key = at[same], key[same]
+            inside = at + SEED_WORDS + (added > 0) <= words[np.searchsorted(words, at, side="right")]
+            found.append((at[inside], key[inside]))
+        at, key = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(at, kind="stable")
+        return at[order], key[order]
+
+    def passages(self, at: np.ndarray, key: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, row, first word) of the passages, twice an item's reach long, that hold enough of its triples.
+
+        They begin at every multiple of the reach, so each copy lies within one.
+        """
+        count = self.count[key]
+        seed = np.arange(count.sum()) + np.repeat(self.begin[key] - np.cumsum(count) + count, count)
+        item, place = self.item[seed], self.place[seed]
+        row = np.repeat(np.searchsorted(words, at, side="right") - 1, count)
+        part = (np.repeat(at, count) - words[row]) // self.reach[item]
+        parts = part.max(initial=0) + 2
+        code = (item * len(words) + row) * parts + part + 1
+        order = np.lexsort((place, code))
+        code, place = code[order], place[order]
+        new = np.r_[True, (code[1:] != code[:-1]) | (place[1:] != place[:-1])][: len(code)]
+        code, often = np.unique(code[new], return_counts=True)
+        # a passage has two parts: the one where it begins and the next
+        code, same = np.unique(np.r_[code, code - 1], return_inverse=True)
+        item, row = np.divmod(code // parts, len(words))
+        part = code % parts - 1
+        enough = (part >= 0) & (np.bincount(same, np.r_[often, often], len(code)) >= self.least[item])
+        item, row, part = item[enough], row[enough], part[enough]
+        return item, row, words[row] + part * self.reach[item]
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, item, score) of every item found in every text with a score of at least ``LEAKED``."""
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for first, hashes, words in word_hashes(texts):
             at, key = self.hits(hashes, words)
-            if not len(at):
-                continue
-            spread = np.repeat(np.arange(len(at)), self.count[key])
-            seed = np.arange(len(spread)) - np.repeat(np.cumsum(self.count[key]) - self.count[key], self.count[key]) + self.begin[key][spread]
-            item = self.item[seed]
-            row = np.searchsorted(words, at[spread], side="right") - 1
-            begin = at[spread] - self.place[seed]  # where the item would begin in the text
-            for number in np.unique(item):
-                mine = item == number
-                size = len(self.words[number])
-                slack = size // 4 + 2
-                # seeds of one copy share a window: begins are rounded down to the slack
-                window = np.unique(np.c_[row[mine], begin[mine] // slack], axis=0)
-                places = window[:, 1:] * slack - slack + np.arange(size + 3 * slack)
-                inside = (places >= words[window[:, 0]][:, None]) & (places < words[window[:, 0] + 1][:, None])
-                for part in np.array_split(np.arange(len(window)), len(window) * size // 1_000_000 + 1):
-                    passage = np.where(inside[part], hashes[np.clip(places[part], 0, len(hashes) - 1)], np.uint64(0))
-                    score = align(self.words[number], passage) / size
-                    good = score >= LEAKED
-                    found.append((first + window[part[good], 0], np.full(good.sum(), number), score[good]))
+            # whole rows at a time
+            total = np.r_[0, np.cumsum(self.count[key])][np.searchsorted(at, words)]
+            cuts = np.searchsorted(at, words[1:][np.flatnonzero(np.diff(total // SEED_HITS))])
+            for some, keys in zip(np.split(at, cuts), np.split(key, cuts)):
+                item, row, begin = self.passages(some, keys, words)
+                edges = np.flatnonzero(np.diff(item)) + 1
+                for mine in np.split(np.arange(len(item)), edges) if len(item) else []:
+                    number = item[mine[0]]
+                    size, length = len(self.words[number]), 2 * self.reach[number]
+                    for part in np.array_split(mine, len(mine) * length // 1_000_000 + 1):
+                        places = begin[part][:, None] + np.arange(length)
+                        inside = (places >= words[row[part]][:, None]) & (places < words[row[part] + 1][:, None])
+                        passage = np.where(inside, hashes[np.clip(places, 0, len(hashes) - 1)], np.uint64(0))
+                        score = align(self.words[number], passage) / size
+                        good = score >= LEAKED
+                        found.append((first + row[part[good]], np.full(good.sum(), number), score[good]))
         row, item, score = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((-score, item, row))
         row, item, score = row[order], item[order], score[order]
@@ -128,39 +149,25 @@ def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
-def seed_blocks(rows: DataFrame, items: DataFrame, key: str) -> Iterator[Seeds]:
-    """Items in blocks of at most about ``ITEM_BYTES``, each with its rare seeds chosen by counts over all ``rows``."""
+def seed_blocks(items: DataFrame, key: str) -> Iterator[Seeds]:
+    """Items in blocks of at most about ``ITEM_BYTES``."""
     items = items.where("text is not null").select(key, "text")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES + 1
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        seeds = Seeds([tuple(r) for r in chosen.orderBy(key, "text").collect()])
-
-        def count(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(seeds.keys), np.int64)
-            for batch in batches:
-                for _, hashes, words in word_hashes(batch.column(0)):
-                    total += np.bincount(seeds.hits(hashes, words)[1], minlength=len(total))
-            some = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["seed", "n"])
-
-        often = np.zeros(len(seeds.keys), np.int64)
-        for seed, n in rows.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
-            often[seed] = n
-        seeds.keep_rare(often)
-        yield seeds
+        yield Seeds([tuple(r) for r in chosen.orderBy(key, "text").collect()])
 
 
 def find_leaks(rows: DataFrame, items: DataFrame, key: str = "doc_id", item_key: str = "item_id") -> DataFrame:
     """One row (key, item key, score) for each item found in each text.
 
-    Items of fewer than three words are too short to tell and are never found;
-    null and empty texts hold nothing.
+    Items of fewer than three words are too short to tell and are never found; up
+    to eight words, a copy must keep one triple.  Null and empty texts hold nothing.
     """
     kinds = f"`{key}` {rows.schema[key].dataType.simpleString()}, `{item_key}` {items.schema[item_key].dataType.simpleString()}, score double"
     out = rows.sparkSession.createDataFrame([], kinds)
     id_type = to_arrow_type(items.schema[item_key].dataType)
-    for seeds in seed_blocks(rows, items, item_key):
+    for seeds in seed_blocks(items, item_key):
 
         def search(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -174,7 +181,7 @@ def find_leaks(rows: DataFrame, items: DataFrame, key: str = "doc_id", item_key:
 
 def drop_leaks(rows: DataFrame, items: DataFrame, item_key: str = "item_id") -> DataFrame:
     """Rows whose text holds none of the items."""
-    for seeds in seed_blocks(rows, items, item_key):
+    for seeds in seed_blocks(items, item_key):
 
         def keep(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
             for batch in batches:
