@@ -3,7 +3,9 @@
 The standard library's parser streams events; they are gathered into blocks of
 text, each with the number of tags it holds.  Parts that are never content
 (menus, footers, adverts, forms, comments and the like) are left out by element
-name, or by the words of their class, id or role.  Text per tag, smoothed over
+name, or by the words of their class, id or role.  Forms and such words can also
+belong to a wrapper of the whole page, so what encloses the largest stretch of
+text stays.  Text per tag, smoothed over
 neighbouring blocks, then tells dense article text from lists of links: the
 blocks between the first and the last dense one are the content region.  Where
 the page marks its article, that element bounds the region.
@@ -12,6 +14,7 @@ the page marks its article, that element bounds the region.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,7 +28,7 @@ SMOOTHING = 1.0  # standard deviation of the Gaussian, in blocks
 DENSE_SHARE = 0.5  # of the mean smoothed ratio
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe map menu nav noscript object script select style"
+    "aside button canvas datalist dialog footer head header iframe map menu nav noscript object script select style"
     " svg template textarea title".split()
 )
 INLINE = frozenset(
@@ -43,47 +46,54 @@ _SPACE = re.compile(r"\s+")
 
 
 class PageBlocks(HTMLParser):
-    """Collect (text, tags, article number) of every block that may be content."""
+    """Collect (parts, tags, article number) of every block that may be content.
+
+    A part is a piece of text with the innermost doubtful element around it: a form,
+    or one whose class, id or role hints at page furniture.  0 stands for none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # name, hidden, article
+        self.open: list[tuple[str, bool, bool, int]] = []  # name, hidden, article, doubtful element around it
+        self.doubtful = 0
+        self.around = [0]  # for each doubtful element, the next one around it
         self.hidden = self.articles = self.article = 0
-        self.parts: list[str] = []
+        self.parts: list[tuple[str, int]] = []
         self.tags = 0
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[tuple[list[tuple[str, int]], int, int]] = []
 
     def end_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self.parts)).strip()
-        if text:
-            self.blocks.append((text, self.tags, self.article if self.articles else 0))
+        if any(not text.isspace() for text, _ in self.parts):
+            self.blocks.append((self.parts, self.tags, self.article if self.articles else 0))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", self.doubtful))
         elif tag not in INLINE:
             self.end_block()
             if self.open and self.open[-1][0] == tag and tag in ("p", "li", "option", "tr", "td", "th", "dt", "dd"):
                 self.close_last()  # such elements end where the next one begins
         if tag in VOID:
             return
-        hidden = tag in HIDDEN
+        hidden, doubtful = tag in HIDDEN, tag == "form"
         if not hidden and attrs and tag not in ("html", "body", "article", "main"):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            hidden = any(w.lower() in HINTS for w in _HINT.findall(named)) or any(
-                k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs
-            )
+            doubtful = doubtful or any(w.lower() in HINTS for w in _HINT.findall(named))
+            hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         article = tag in ("article", "main")
-        self.open.append((tag, hidden, article))
+        self.open.append((tag, hidden, article, self.doubtful))
+        if doubtful:
+            self.around.append(self.doubtful)
+            self.doubtful = len(self.around) - 1
         self.hidden += hidden
         if article:
             self.article += not self.articles
             self.articles += 1
 
     def close_last(self) -> None:
-        _, hidden, article = self.open.pop()
+        _, hidden, article, self.doubtful = self.open.pop()
         self.hidden -= hidden
         self.articles -= article
 
@@ -91,7 +101,7 @@ class PageBlocks(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_block()
-        if any(name == tag for name, _, _ in reversed(self.open)):
+        if any(element[0] == tag for element in reversed(self.open)):
             while self.open[-1][0] != tag:
                 self.close_last()
             self.close_last()
@@ -103,7 +113,26 @@ class PageBlocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.parts.append(data)
+            self.parts.append((data, self.doubtful))
+
+    def content(self) -> list[tuple[str, int, int]]:
+        """(text, tags, article number) of the blocks, without doubtful elements unless they enclose the largest stretch of text.
+
+        Only text of marked articles is measured, if there is any.
+        """
+        marked = any(article for _, _, article in self.blocks)
+        sizes: Counter = Counter()
+        for parts, _, article in self.blocks:
+            if article or not marked:
+                for text, element in parts:
+                    sizes[article, element] += len(text.strip())
+        element = max(sizes, key=sizes.get)[1] if sizes else 0
+        kept = {0}
+        while element:
+            kept.add(element)
+            element = self.around[element]
+        texts = (_SPACE.sub(" ", "".join(text for text, element in parts if element in kept)).strip() for parts, _, _ in self.blocks)
+        return [(text, tags, article) for text, (_, tags, article) in zip(texts, self.blocks) if text]
 
 
 def dense_region(sizes: np.ndarray, tags: np.ndarray) -> tuple[int, int]:
@@ -122,13 +151,14 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    marked = [b for b in page.blocks if b[2]]
+    blocks = page.content()
+    marked = [b for b in blocks if b[2]]
     if marked:
         return " ".join(text for text, _, _ in marked)
-    if not page.blocks:
+    if not blocks:
         return ""
-    first, end = dense_region(np.array([len(b[0]) for b in page.blocks], float), np.array([b[1] for b in page.blocks]))
-    return " ".join(text for text, _, _ in page.blocks[first:end])
+    first, end = dense_region(np.array([len(b[0]) for b in blocks], float), np.array([b[1] for b in blocks]))
+    return " ".join(text for text, _, _ in blocks[first:end])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -22,6 +22,18 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='content-sidebar-wrap'", "div class='has-sidebar'", "form><div id='nav-page'"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_main_text_in_a_wrapper_is_kept(wrapper, element):
+    text = " ".join(f"<p>Paragraph {i} of the text that the page is about.</p>" for i in range(6))
+    comments = "<div id='comments'>" + "<div class='comment'><article>I agree with all of it.</article></div>" * 20 + "</div>"
+    inner = f"<div class='sidebar'>Latest posts</div><{element}>{text}<span class='ad'>Buy!</span></{element}>{comments}"
+    page = f"<body><nav>Home</nav><{wrapper}>{inner}</div></form><footer>End</footer></body>"
+    if element == "div":
+        page = page.replace("article>", "p>")
+    assert html_text.main_text(page) == " ".join(f"Paragraph {i} of the text that the page is about." for i in range(6))
+
+
 def test_fingerprints_follow_the_order_of_keys(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "BLOCK_ROWS", 7)
     draw = random.Random(2)
