@@ -8,7 +8,9 @@ threshold would share one in some tree.  Each text is paired with its nearest
 neighbours in every tree, so the number of candidates is in proportion to the
 number of texts however large a group of copies is.  Candidates are compared on their
 whole shingle sets and tied into circles at a lower similarity: one that any two
-texts with a common near-duplicate have.  Inside a circle every link is found,
+texts with a common near-duplicate have.  Texts of different circles that share a
+prefix with too many others to be neighbours are compared on sketches, see
+``ties_in_runs``.  Inside a circle every link is found,
 whether or not the forest proposed it, and without listing pairs: see
 ``links_in_circles``.  Links tie texts into groups.
 """
@@ -34,6 +36,8 @@ TREES = 10
 DEPTH = 6
 RECALL = 0.9999
 NEIGHBOURS = 2  # before a text in each tree
+SKETCH = 256  # hash functions of a sketch, which keeps one byte of each least value
+ALIKE = 0.7  # share of equal bytes that ties two texts; at a similarity of 0.8 all but 1 in 10,000 pairs have it
 APART = 9  # sets x and y have a similarity of 0.8 or more exactly if 9 * |x ^ y| <= |x| + |y|
 BLOCK = 256  # texts on each side of one comparison of blocks
 COLUMNS = 4096  # shingles compared at once
@@ -66,14 +70,19 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hashes[new], np.searchsorted(row[new], np.arange(len(count) + 1))
 
 
-def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Text by tree by depth: the least value of each hash function over a text's shingles (which are not empty)."""
-    out = np.empty((TREES * DEPTH, len(starts) - 1), ">u4")
-    for k in range(TREES * DEPTH):
+def least_values(hashes: np.ndarray, starts: np.ndarray, functions: range) -> np.ndarray:
+    """Text by hash function: the least value over a text's shingles (which are not empty)."""
+    out = np.empty((len(functions), len(starts) - 1), ">u4")
+    for row, k in zip(out, functions):
         factor, shift = mix(np.array([2 * k + 1, 2 * k + 2], np.uint64)) | np.uint64(1)
         values = ((hashes * factor + shift) >> np.uint64(32)).astype(np.uint32)
-        out[k] = np.minimum.reduceat(values, starts[:-1])
-    return out.T.reshape(-1, TREES, DEPTH)
+        row[:] = np.minimum.reduceat(values, starts[:-1])
+    return out.T
+
+
+def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Text by tree by depth."""
+    return least_values(hashes, starts, range(TREES * DEPTH)).reshape(-1, TREES, DEPTH)
 
 
 def forest_rows(texts: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def forest_rows(texts: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([nodes, pa.array([s.tobytes() for s in signed], pa.binary())], ["node", "signatures"])
 
     size = 4 * DEPTH
-    distinct = texts.mapInArrow(sign, "node string, signatures binary").groupBy("node").agg(F.first("signatures").alias("signatures"))
+    distinct = texts.mapInArrow(sign, "node string, signatures binary").groupBy("node").agg(F.first("signatures").alias("signatures")).checkpoint()
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     return distinct.select("node", "signatures", tree).select(
         "tree", F.expr(f"substring(signatures, tree * {size} + 1, {size})").alias("signature"), "node"
@@ -196,6 +205,56 @@ def link_groups(links: DataFrame) -> DataFrame:
             return groups
 
 
+def sketches(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, sketch) of the texts whose node is in ``members``, once each; they all have words."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        functions = range(TREES * DEPTH, TREES * DEPTH + SKETCH)
+        for batch in batches:
+            found = [v.astype(np.uint8).tobytes() for hashes, starts in shingle_sets(batch.column("text")) for v in least_values(hashes, starts, functions)]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "sketch"])
+
+    return texts.join(members, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(sketch, "node string, sketch binary")
+
+
+def tie(table: pa.Table) -> pa.Table:
+    """Pairs that tie together what is alike, but of different circles, in two blocks of a run."""
+    sides = [table.filter(table["asks"]), table.filter(pc.invert(table["asks"]))]
+    x, y = (np.frombuffer(b"".join(side["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH) for side in sides)
+    group, node = ([np.array(side[name].to_pylist(), "U32") for side in sides] for name in ("group", "node"))
+    equal = np.array([(y == row).sum(1) for row in x]).reshape(len(x), len(y))
+    leads = joined((equal >= ALIKE * SKETCH) & (group[0][:, None] != group[1]))
+    tied = leads < len(x)
+    return pa.table([pa.array(np.concatenate(node)[tied], pa.string()), pa.array(node[0][leads[tied]], pa.string())], ["a", "b"])
+
+
+def ties_in_runs(texts: DataFrame, forest: DataFrame, circles: DataFrame, shared: int) -> DataFrame:
+    """Pairs (a, b) that tie circles, or texts without one, whose texts are alike and share a prefix of ``shared`` values.
+
+    Where more rows share a prefix than are neighbours of each other, unrelated
+    texts can stand between two near ones.  In such a run every text is compared
+    with every text outside the run's largest circle, in blocks.  A tie too many
+    does no harm, since links are found on whole shingle sets.
+    """
+    runs = forest.select(F.xxhash64("tree", F.substring("signature", 1, 4 * shared)).alias("run"), "node")
+    crowded = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > NEIGHBOURS + 1)
+    rows = runs.join(crowded, "run").join(circles, "node", "left").select("run", "n", "node", F.coalesce("group", "node").alias("group")).checkpoint()
+    largest = rows.groupBy("run", "n", "group").agg(F.count(F.lit(1)).alias("own")).groupBy("run", "n").agg(F.max(F.struct("own", "group")).alias("most"))
+    mixed = largest.where("most.own < n").select(
+        "run", F.col("most.group").alias("most"), F.ceil((F.col("n") - F.col("most.own")) / BLOCK).alias("asking"), F.ceil(F.col("n") / BLOCK).alias("asked")
+    )
+    rows = rows.join(mixed, "run").drop("n").checkpoint()
+    rows = rows.join(sketches(texts, rows.select("node").distinct()), "node")
+
+    def side(asks: bool, own: str, other: str) -> DataFrame:
+        there = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
+        place = F.pmod(F.xxhash64("node"), F.col(own)).alias(own)
+        return (rows.where("group <> most") if asks else rows).select("run", "node", "group", "sketch", F.lit(asks).alias("asks"), place, there)
+
+    both = side(True, "asking", "asked").unionByName(side(False, "asked", "asking"))
+    return both.groupBy("run", "asking", "asked").applyInArrow(tie, "a string, b string").distinct()
+
+
 def differences(texts: DataFrame, circles: DataFrame) -> DataFrame:
     """Every text of a circle by what parts it from the circle's first text: (group, node, size, apart, slack).
 
@@ -318,8 +377,12 @@ def text_node(text: str = "text") -> Column:
 def text_groups(texts: DataFrame) -> DataFrame:
     """(node, group, n_links) of every text that is near another one."""
     ensure_checkpoint_dir(texts.sparkSession)
-    pairs = neighbour_pairs(forest_rows(texts), shortest_prefix())
-    links = links_in_circles(texts, link_groups(verified_pairs(texts, pairs))).checkpoint()
+    forest, shared = forest_rows(texts), shortest_prefix()
+    circles = link_groups(verified_pairs(texts, neighbour_pairs(forest, shared)))
+    ties = ties_in_runs(texts, forest, circles, shared).checkpoint()
+    if not ties.isEmpty():
+        circles = link_groups(circles.select(F.col("node").alias("a"), F.col("group").alias("b")).union(ties))
+    links = links_in_circles(texts, circles).checkpoint()
     counts = links.groupBy("node").agg(F.sum("n").alias("n_links"))
     return link_groups(links.select(F.col("node").alias("a"), F.col("near").alias("b"))).join(counts, "node")
 

@@ -41,3 +41,21 @@ def test_overlaps_of_sets(monkeypatch, columns):
     packed = [[np.array(sorted(s), np.uint64).tobytes() for s in side] for side in sides]
     assert near_duplicates.overlaps(*packed).tolist() == [[len(x & y) for y in sides[1]] for x in sides[0]]
     assert near_duplicates.overlaps([], packed[1]).shape == (0, 4)
+
+
+def test_near_texts_are_found_among_many_that_share_passages(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "DEPTH", 2)  # as with very many texts, unrelated ones have equal signatures
+    draw = random.Random(9)
+    passage = [f"p{k}" for k in range(150)]
+    texts = []
+    for i in range(200):  # any two are alike by a little less than 0.6
+        words = passage + [f"w{i}x{k}" for k in range(50)]
+        near = list(words)
+        for place in draw.sample(range(5, 185, 6), 4):
+            near[place] = f"e{draw.randrange(10**9)}"
+        texts += [" ".join(words), " ".join(near)]
+    sets = [shingles(text) for text in texts]
+    pairs = [i for i in range(0, 400, 2) if 5 * len(sets[i] & sets[i + 1]) >= 4 * len(sets[i] | sets[i + 1])]
+    assert len(pairs) > 150
+    found = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [i for i in pairs if found[i].group_id != found[i + 1].group_id or not found[i].n_links] == []
