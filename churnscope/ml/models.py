@@ -52,7 +52,7 @@ class TrainedModel:
 
     def score(self, engineered: DataFrame) -> DataFrame:
         """customer_id, churned (when present) and churn_probability of the positive class."""
-        encoded = preprocess(engineered, self.stats)
+        encoded = steady(preprocess(engineered, self.stats), self.inputs)
         out = self.pipeline.transform(encoded)
         keep = [c for c in ("customer_id", "churned") if c in encoded.columns]
         return out.select(*keep, vector_to_array("probability")[1].alias("churn_probability"))
@@ -72,7 +72,12 @@ def load_model(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(PipelineModel.load(f"{path}/pipeline"), stats, threshold, model_inputs(stats))
 
 
-FIT_PARTITIONS = 64
+FIT_ROWS = 50_000  # in a partition
+
+
+def steady(encoded: DataFrame, inputs: list[str]) -> DataFrame:
+    """Inputs rounded to six places: means added up in another order must not count as other values."""
+    return encoded.withColumns({name: F.round(name, 6) for name in inputs})
 
 
 def _estimator(kind: str, seed: int):
@@ -92,9 +97,10 @@ def fit_model(train_encoded: DataFrame, stats: list, threshold: float | None, ki
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     # the iterative solvers scan the training rows many times: keep the
     # assembled vectors instead of re-running the feature plan per pass
-    # row sampling depends on partition and order: a fixed layout makes the same
-    # seed and rows give the same model on any cluster
-    placed = train_encoded.repartition(FIT_PARTITIONS, "customer_id").sortWithinPartitions("customer_id")
+    # row sampling depends on partition and order: a layout that follows from the rows
+    # alone makes the same seed and rows give the same model on any cluster
+    partitions = train_encoded.count() // FIT_ROWS + 1
+    placed = steady(train_encoded, inputs).repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     data = assembler.transform(placed.withColumn("label", F.col("churned").cast("double"))).select("label", "features")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:

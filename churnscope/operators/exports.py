@@ -166,3 +166,21 @@ def campaign_list(scored: DataFrame, share: float = 0.2) -> DataFrame:
         "segment_label",
         "retention_tactic",
     )
+
+
+def with_control_group(campaign: DataFrame, share: int = 10, seed: int = 42) -> DataFrame:
+    """Campaign rows with their ``arm``: in each group of tier and segment, one in ``share`` is 'control', the others 'contact'.
+
+    Chance decides, by a seeded hash of the id, so the same list and seed give the same
+    arms.  Of n rows in a group exactly ``n div share`` are held back; the draw uses the
+    distributed rank, so a group may be of any size.
+    """
+    # as text, since missing tiers and segments form groups as well
+    group = F.to_json(F.struct("churn_risk_tier", "segment_label"))
+    drawn = campaign.select(
+        "customer_id", "churn_probability", "churn_risk_tier", "segment_label", "retention_tactic",
+        group.alias("_group"), F.xxhash64(F.lit(seed), "customer_id").alias("_draw"),
+    )
+    ranked = global_rank(drawn, [F.col("_draw").asc(), F.col("customer_id").asc()], ["_group"], "_rank", "_size")
+    held_back = F.col("_rank") * share <= F.col("_size")
+    return ranked.withColumn("arm", F.when(held_back, "control").otherwise("contact")).drop("_group", "_draw", "_rank", "_size")

@@ -14,7 +14,7 @@ from churnscope.plans.models import DEFAULT_SEED, _model_path, default_model_dir
 from churnscope.plans.profiles import profiles_table
 from churnscope.plans.warehouse import latest_churn_predictions
 from churnscope.session import job_dir, location_key, run_concurrently
-from churnscope.sources.sinks import publish_report, write_report
+from churnscope.sources.sinks import publish_report, write_report, write_table
 from churnscope.sources.versioned import VersionedTable
 from churnscope.sources.warehouse import read_table, tables_stamp
 
@@ -66,6 +66,16 @@ def campaign_list(spark: SparkSession, location: str, out: str | None = None) ->
     return _publish(spark, E.campaign_list(scored_profiles(spark, location)), out, "06_retention_campaign_list", False)
 
 
+def campaign_control_group(spark: SparkSession, location: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Hold back a tenth of the campaign list, so that the campaign's effect can be measured against it.
+
+    The assignment is written to ``out`` (default: a new folder per run), to be joined
+    with later closures.
+    """
+    assigned = E.with_control_group(E.campaign_list(scored_profiles(spark, location)), seed=seed)
+    return write_table(assigned, out or f"{job_dir(spark, 'campaign_arms', unique=True)}/arms")
+
+
 def churn_drivers(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Export 07: churn rate and ratio to the overall rate for six risk cohorts."""
     return _publish(spark, E.churn_drivers(scored_profiles(spark, location)), out, "07_churn_drivers")

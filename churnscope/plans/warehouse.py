@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.constants import AS_OF
-from churnscope.operators import monitoring, reports, rollups, scores
+from churnscope.operators import feedback, monitoring, reports, rollups, scores
 from churnscope.operators.evaluation import auc_by_group, retention_lift as _retention_lift
 from churnscope.sources.sinks import publish_report, write_json_record, write_report, write_table
 from churnscope.sources.warehouse import read_table, read_warehouse
@@ -216,3 +216,9 @@ def inactivity_outcomes(spark: SparkSession, location: str, as_of: _dt.datetime
     return monitoring.inactivity_outcomes(
         read_table(spark, location, "login_sessions"), read_table(spark, location, "customers"), as_of
     )
+
+
+def complaint_words(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Words in support tickets and survey comments, with the churn rate of the customers who used them."""
+    tables = (read_table(spark, location, name) for name in ("support_tickets", "nps_responses", "customers"))
+    return feedback.churn_by_word(*tables, as_of)

@@ -58,3 +58,17 @@ def test_backtest_forecasts_the_last_quarter(spark, small_dir, tmp_path):
     assert found.filter("churn_probability between 0 and 1").count() == found.count()
     evaluation = spark.read.option("header", True).csv(str(tmp_path / "run/evaluation"))
     assert {r.model for r in evaluation.collect()} == {"forecast", "rule"}
+
+
+def test_labels_of_the_last_quarter_and_the_layout_of_rows_change_no_forecast(spark, small_dir, tmp_path):
+    """In a copy of the tables, every closure after the last date is undone and the rows lie in another order."""
+    for name in ("customers", "billing", "support_tickets", "login_sessions", "customer_transactions", "nps_responses"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "customers":
+            table = table.withColumn("churned_at", F.expr("if(churned_at > '2024-10-01', null, churned_at)"))
+        table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    found, expected = (
+        forecast.backtest_churn_forecast(spark, folder, out=f"{tmp_path}/{i}").select("customer_id", "churn_probability")
+        for i, folder in enumerate([str(tmp_path), small_dir])
+    )
+    assert_same_rows(rows_of_spark(found), rows_of_spark(expected))
