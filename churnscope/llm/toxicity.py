@@ -26,11 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.texts import label_fold, pieces, read_table
+from churnscope.session import ensure_checkpoint_dir
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)  # a term ending in * stands for every word that begins so
-MIN_SHARE = 0.03  # of the toxic documents that a term must occur in
-MIN_ODDS = 20.0
-MAX_TERMS = 256
+MIN_SHARE = 0.01  # of the toxic texts that a term must occur in
+MIN_TEXTS = 4  # that it must occur in at least
+MIN_ODDS = 10.0
+MAX_TERMS = 1000  # the most telling ones; they bound the automaton
 FUZZY_LENGTH = 5  # shorter terms have to be spelled right
 FUZZY_WEIGHT = 0.4
 QUOTED_WEIGHT = 0.3
@@ -72,15 +74,15 @@ def term_counts(texts: DataFrame, wanted: frozenset[str] | None = None, most: in
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Terms and weights from rows (text, toxic).
 
-    A term must occur in ``MIN_SHARE`` of the toxic documents, so the candidates
-    are few however large the corpus is.  A longer stem or a word is left out
+    A term must occur in ``MIN_SHARE`` of the toxic texts, so the candidates are few
+    however large the corpus is.  A longer stem or a word is left out
     when a shorter stem is as telling.
     """
     toxic, clean = labelled.where("toxic = 1"), labelled.where("toxic = 0")
     sizes = labelled.groupBy("toxic").count().collect()
     n_toxic = sum(r["count"] for r in sizes if r["toxic"] == 1)
     n_clean = sum(r["count"] for r in sizes if r["toxic"] == 0)
-    least = max(5, int(MIN_SHARE * n_toxic))
+    least = max(MIN_TEXTS, int(MIN_SHARE * n_toxic))
     found = {r["term"]: r["n"] for r in term_counts(toxic).where(F.col("n") >= least).collect()}
     if not found:
         return {}
@@ -173,12 +175,11 @@ class Scorer:
     def __init__(self, lexicon: dict[str, float]):
         self.automaton = build_automaton(lexicon)
         self.quotes = np.array([ord(c) for c in QUOTES], np.uint32)
+        self.alphabet = np.packbits(letters())  # worked out once and sent to the tasks
 
     def classes(self) -> np.ndarray:
         """Character class of every code point: 0 outside words."""
-        table = np.zeros(0x110000, np.uint8 if len(self.automaton.letters) < 254 else np.uint16)
-        letters = np.frombuffer("".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])).encode("utf-32-le"), np.uint32)
-        table[letters[_is_letter()]] = 1
+        table = np.unpackbits(self.alphabet).astype(np.uint8 if len(self.automaton.letters) < 254 else np.uint16)
         for c, number in self.automaton.letters.items():
             table[ord(c)] = number
         return table
@@ -232,10 +233,14 @@ class Scorer:
         return weights
 
 
-def _is_letter() -> np.ndarray:
-    """Mask over all code points but surrogates, in order."""
-    points = pa.array([chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000])
-    return pc.utf8_is_alpha(points).to_numpy(zero_copy_only=False)
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    found = np.zeros(0x110000, bool)
+    for first in range(0, len(found), 0x800):  # a few at a time; surrogates fill one such range
+        if first != 0xD800:
+            points = pa.array(list(map(chr, range(first, first + 0x800))))
+            found[first : first + 0x800] = pc.utf8_is_alpha(points).to_numpy(zero_copy_only=False)
+    return found
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray, rounds: int = 100, ridge: float = 1.0) -> np.ndarray:
@@ -282,6 +287,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -
     their key; fold 2 is held out.  Without a label of each kind every score is
     the share of toxic labels.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     fold = label_fold(F.col(key))
     known = labels.where("toxic is not null").select(key, "toxic")
 
@@ -289,7 +295,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -
         picked = known.where(folds).orderBy(F.xxhash64(key), key).limit(most)
         return documents.select(key, "text").join(F.broadcast(picked), key).select("text", "toxic")
 
-    scorer = Scorer(learn_lexicon(sample(fold < 2, LEXICON_ROWS)))
+    # a text counts once however many copies it has; the sample is stored, as it is read several times
+    texts = sample(fold < 2, LEXICON_ROWS).groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
+    scorer = Scorer(learn_lexicon(texts))
     fitted = with_features(sample(fold == 3, CURVE_ROWS), scorer).toPandas()
     if fitted["toxic"].nunique() == 2:
         return scorer, fit_curve(fitted[["_strongest", "_total"]].to_numpy(), fitted["toxic"].to_numpy(float))
