@@ -1,7 +1,7 @@
 """Preprocessing statistics for the churn models and their application.
 
 Fitting is a handful of DataFrame aggregates, so it scales with the data
-and has a plain-SQL meaning: medians (exact, through the distributed rank),
+and has a plain-SQL meaning: medians (exact, by selection),
 means and population deviations after filling, most frequent categories and
 sorted category lists.  The fitted statistics form a small table (one row
 per model input) that is saved with the model and turned into literal
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.constants import CATEGORY_FEATURES, NUMERIC_FEATURES
-from churnscope.operators.ranking import global_rank
+from churnscope.operators.selection import exact_quantiles
 
 STATS_SCHEMA = T.StructType(
     [
@@ -38,29 +38,12 @@ def _long_form(df: DataFrame, columns: list[str], value_type: str) -> DataFrame:
     return df.select("customer_id", items.alias("p")).select("customer_id", "p.column_name", "p.value")
 
 
-def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Median of the non-null values of each column (mean of the middle two for even counts).
-
-    The columns are stacked into one long frame and ranked per column with
-    the distributed rank, so no task ever holds a column's values.
-    """
-    values = _long_form(df, columns, "double").filter(F.col("value").isNotNull())
-    ranked = global_rank(
-        values, [F.col("value").asc(), F.col("customer_id").asc()], group_cols=["column_name"],
-        rank_col="_rank", count_col="_n",
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    mid = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return mid.groupBy("column_name").agg(F.avg("value").alias("fill_number"))
-
-
 def fit_preprocessor(train: DataFrame) -> DataFrame:
     """Fit the statistics table on training rows; all-NULL inputs get no row."""
     spark = train.sparkSession
     numeric = [c for c in NUMERIC_FEATURES if c in train.columns]
     categories = [c for c in CATEGORY_FEATURES if c in train.columns]
-    medians = {r.column_name: r.fill_number for r in exact_medians(train, numeric).collect()}
+    medians = exact_quantiles(train, numeric)
     kept = [c for c in numeric if medians.get(c) is not None]
     moments = train.agg(
         *[F.avg(F.coalesce(F.col(c).cast("double"), F.lit(medians[c]))).alias(f"m_{c}") for c in kept],

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import retention_tactic
-from churnscope.ml.preprocess import exact_medians
+from churnscope.operators.selection import exact_quantiles
 
 CLUSTER_FEATURES = [
     "tenure_months",
@@ -59,7 +59,7 @@ def _name_order(centres: dict[int, dict[str, float]]) -> dict[int, str]:
 
 def standardized(df: DataFrame, features: list[str]) -> DataFrame:
     """Median-filled, then standardized to mean 0 and population deviation 1."""
-    medians = {r.column_name: r.fill_number for r in exact_medians(df, features).collect()}
+    medians = exact_quantiles(df, features)
     filled = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c))) for c in features})
     moments = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in features], *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
     return filled.withColumns(

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from churnscope.constants import CATEGORY_COLUMNS
 from churnscope.functions.columns import clean_categories, flag, nan_to_null
-from churnscope.operators.ranking import global_rank
+from churnscope.operators.selection import exact_quantiles
 from churnscope.sources.schemas import CUSTOMER_PROFILES
 
 PROFILE_COLUMNS = [f.name for f in CUSTOMER_PROFILES.fields]
@@ -32,31 +32,9 @@ def ingest_profiles(raw: DataFrame) -> DataFrame:
     return cleaned.repartition("customer_id").distinct().select(*PROFILE_COLUMNS)
 
 
-def exact_percentile(df: DataFrame, column: str, q: float, key: str = "customer_id") -> DataFrame:
-    """One-row frame with the linearly interpolated ``q`` quantile of ``column``.
-
-    The value at position ``q * (n - 1)`` of the sorted non-null values,
-    found with the distributed rank (no task holds all values), then
-    interpolated between the two neighbouring ranks.
-    """
-    values = df.select(key, column).filter(F.col(column).isNotNull())
-    ranked = global_rank(values, [F.col(column).asc(), F.col(key).asc()], rank_col="_rank", count_col="_n")
-    pos = (F.col("_n") - 1) * F.lit(q)
-    lo = F.floor(pos) + 1
-    hi = F.ceil(pos) + 1
-    picked = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return picked.agg(
-        F.first("_n").alias("_n"),
-        F.max(F.when(F.col("_rank") == lo, F.col(column))).alias("_lo"),
-        F.max(F.when(F.col("_rank") == hi, F.col(column))).alias("_hi"),
-        F.max(F.when(F.col("_rank") == lo, pos - F.floor(pos))).alias("_frac"),
-    ).select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("value"))
-
-
 def high_spender_threshold(profiles: DataFrame) -> float | None:
     """The 75th percentile of monthly charges; a scalar kept with the model state."""
-    row = exact_percentile(profiles, "monthly_charges", 0.75).first()
-    return None if row is None else row["value"]
+    return exact_quantiles(profiles, ["monthly_charges"], 0.75)["monthly_charges"]
 
 
 def engineer_features(profiles: DataFrame, threshold: float | None) -> DataFrame:

@@ -19,12 +19,12 @@ from churnscope.sources.versioned import VersionedTable
 from churnscope.sources.warehouse import read_table, tables_stamp
 
 
-def scored_frame(spark: SparkSession, location: str) -> DataFrame:
+def scored_frame(spark: SparkSession, location: str, score_log: str | None = None) -> DataFrame:
     """Engineered wide table with the logged current score, its tier and the stored segment (no write)."""
     clean = profiles_table(spark, location)
     engineered = P.engineer_features(clean, P.high_spender_threshold(clean))
     return E.scored_profiles(
-        engineered, latest_churn_predictions(spark, location), read_table(spark, location, "customer_segments")
+        engineered, latest_churn_predictions(spark, location, score_log), read_table(spark, location, "customer_segments")
     )
 
 
@@ -61,9 +61,10 @@ def cumulative_lift(spark: SparkSession, location: str, out: str | None = None)
     return _publish(spark, E.cumulative_lift(scored_profiles(spark, location)), out, "05_decile_lift")
 
 
-def campaign_list(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Export 06: the riskiest fifth of customers for the retention campaign."""
-    return _publish(spark, E.campaign_list(scored_profiles(spark, location)), out, "06_retention_campaign_list", False)
+def campaign_list(spark: SparkSession, location: str, out: str | None = None, score_log: str | None = None) -> DataFrame:
+    """Export 06: the riskiest fifth of customers for the retention campaign, by the newest scores of ``score_log`` if given."""
+    scored = scored_profiles(spark, location) if score_log is None else scored_frame(spark, location, score_log)
+    return _publish(spark, E.campaign_list(scored), out, "06_retention_campaign_list", False)
 
 
 def campaign_control_group(spark: SparkSession, location: str, seed: int = 42, out: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Model jobs: preprocessing, training, scoring, evaluation, importance and segments.
 
-A training run writes one model folder (default: ``models/<table folder>``
-under the shared folder) holding both classifiers, the preprocessing
-statistics, the high-spender threshold, the held-out scores, the importance
-ranking and the decile and lift results that dashboards read back.
+The model folder (default: ``models/<table folder>`` under the shared folder) holds
+both classifiers with their statistics and threshold, the held-out scores, the
+importance ranking and the decile and lift results that dashboards read back.  Every
+training run has folders of its own and then becomes the current one, so results
+handed out earlier stay readable.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from churnscope.plans.profiles import profiles_table
 from churnscope.plans.warehouse import feature_table
 from churnscope.session import job_dir, location_key
 from churnscope.sources.sinks import write_json_record, write_report
+from churnscope.sources.versioned import VersionedTable
 from churnscope.sources.warehouse import read_table
 
 DEFAULT_SEED = 42
@@ -38,6 +40,11 @@ def default_model_dir(spark: SparkSession, location: str) -> str:
     return f"{job_dir(spark, 'models')}/{location_key(location)}"
 
 
+def default_score_log(spark: SparkSession, location: str, model_dir: str | None = None, name: str = "score_log") -> str:
+    """Score log of a model folder; customers of the warehouse have one of their own."""
+    return f"{model_dir or default_model_dir(spark, location)}/{name}"
+
+
 def _engineered(spark: SparkSession, location: str) -> tuple[DataFrame, float | None]:
     clean = profiles_table(spark, location)
     threshold = P.high_spender_threshold(clean)
@@ -135,11 +142,10 @@ def _train(spark: SparkSession, location: str, kinds: list[str], seed: int, mode
         encoded = PP.preprocess(train, stats)
         for kind in kinds:
             model = M.fit_model(encoded, stats, threshold, kind, seed)
-            path = f"{base}/{kind}"
+            path = f"{base}/{kind}/models/{uuid.uuid4().hex}"
             model.save(path)
             scored = model.score(test).select("customer_id", F.col("churned").cast("int"), "churn_probability")
-            scored.write.mode("overwrite").parquet(f"{path}/test_scores")
-            out[kind] = spark.read.parquet(f"{path}/test_scores")
+            out[kind] = _runs(spark, base, kind).commit(scored, {"model": path})
     finally:
         cached.unpersist()
     return out
@@ -157,31 +163,24 @@ def train_logistic(spark: SparkSession, location: str, seed: int = DEFAULT_SEED,
     return _train(spark, location, [M.LOGISTIC], seed, model_dir)[M.LOGISTIC]
 
 
+def _runs(spark: SparkSession, base: str, kind: str) -> VersionedTable:
+    """Held-out scores of the training runs; each commit names the folder of its model."""
+    return VersionedTable(spark, f"{base}/{kind}/runs")
+
+
 def _model_path(spark: SparkSession, location: str, kind: str, model_dir: str | None, seed: int) -> str:
-    """Folder of the saved ``kind`` model for ``location``; trains it first when absent."""
+    """Folder of the current ``kind`` model for ``location``; trains one first when there is none."""
     base = model_dir or default_model_dir(spark, location)
-    path = f"{base}/{kind}"
-    try:
-        spark.read.parquet(f"{path}/stats")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not _runs(spark, base, kind).current_info():
         _train(spark, location, [kind], seed, base)
-    return path
+    return _runs(spark, base, kind).current_info()["model"]
 
 
 def log_scores(scored: DataFrame, log: str, model_version: str) -> None:
-    """Append a run's customer_id and churn_probability to the score log at ``log``."""
+    """Put customer_id and churn_probability into the score log at ``log``, in place of an earlier run of this version."""
     scored.select(
         "customer_id", "churn_probability", F.lit(model_version).alias("model_version"), F.localtimestamp().alias("scored_at")
-    ).write.mode("append").partitionBy("model_version").parquet(log)
-
-
-def logged_scores(spark: SparkSession, log: str) -> DataFrame:
-    """The score log with the newest run of each model version; a repeated run takes the place of the earlier one."""
-    runs = spark.read.schema("customer_id string, churn_probability double, scored_at timestamp_ntz, model_version string").parquet(log)
-    newest = runs.groupBy("model_version").agg(F.max("scored_at").alias("scored_at"))
-    return runs.join(newest, ["model_version", "scored_at"]).select("customer_id", "churn_probability", "model_version", "scored_at")
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(log)
 
 
 def _store_scores(spark: SparkSession, model: M.TrainedModel, engineered: DataFrame, path: str, log: str) -> DataFrame:
@@ -200,7 +199,7 @@ def score_customers(
     score_log: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Score every customer with the saved boosted-tree model and tier them.
+    """Score every customer with the current boosted-tree model and tier them.
 
     The model is trained first when its folder is empty.  Scores are joined
     by customer_id; the run is added to a score log (customer_id,
@@ -209,7 +208,7 @@ def score_customers(
     path = _model_path(spark, location, M.BOOSTED_TREES, model_dir, seed)
     model = M.load_model(spark, path)
     engineered = P.engineer_features(profiles_table(spark, location), model.high_spender_threshold)
-    return _store_scores(spark, model, engineered, path, score_log or f"{path}/score_log")
+    return _store_scores(spark, model, engineered, path, score_log or default_score_log(spark, location, model_dir))
 
 
 def score_warehouse_customers(
@@ -221,13 +220,13 @@ def score_warehouse_customers(
 ) -> DataFrame:
     """Scheduled scoring of the warehouse's customers with the saved boosted-tree model.
 
-    The run is added to a score log of its own; repeating it with the same
-    model replaces its rows there.
+    The run goes to the score log, from which the lift and campaign reports read it
+    (their argument ``score_log``); repeating it with the same model replaces its rows.
     """
     path = _model_path(spark, location, M.BOOSTED_TREES, model_dir, seed)
     model = M.load_model(spark, path)
     customers = _warehouse_customers(spark, location, model.high_spender_threshold)
-    stored = _store_scores(spark, model, customers, path, score_log or f"{path}/warehouse_score_log")
+    stored = _store_scores(spark, model, customers, path, score_log or default_score_log(spark, location, model_dir, "warehouse_score_log"))
     return stored.withColumn("model_version", F.lit(model.version))
 
 
@@ -283,7 +282,7 @@ def train_churn_models(
     evaluation = auc_roc(spark, location, seed, base)
     write_report(evaluation, f"{base}/evaluation")
     feature_importance(spark, location, base, f"{base}/feature_importance", seed)
-    held_out = spark.read.parquet(f"{base}/{M.BOOSTED_TREES}/test_scores")
+    held_out = _runs(spark, base, M.BOOSTED_TREES).read()
     write_report(decile_table(held_out), f"{base}/decile_lift_table")
     write_json_record(retention_lift(held_out, 0.2, value_per_churner), f"{base}/retention_lift")
     return spark.read.option("header", True).schema("model string, n_test bigint, n_churners bigint, auc double").csv(

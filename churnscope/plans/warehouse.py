@@ -48,11 +48,12 @@ def feature_base_literal(spark: SparkSession, location: str, as_of: _dt.datetime
     return rollups.feature_base_literal(read_warehouse(spark, location), as_of)
 
 
-def latest_churn_predictions(spark: SparkSession, location: str) -> DataFrame:
-    """One current score per known customer from the score log."""
-    return scores.latest_predictions(
-        read_table(spark, location, "churn_predictions"), read_table(spark, location, "customers")
-    )
+def latest_churn_predictions(spark: SparkSession, location: str, score_log: str | None = None) -> DataFrame:
+    """One current score per known customer from the table of predictions and, if given, the log of later scoring runs."""
+    predictions = read_table(spark, location, "churn_predictions")
+    if score_log is not None:
+        predictions = predictions.unionByName(spark.read.schema(predictions.schema).parquet(score_log))
+    return scores.latest_predictions(predictions, read_table(spark, location, "customers"))
 
 
 def assign_risk_tiers(spark: SparkSession, location: str) -> DataFrame:
@@ -102,17 +103,17 @@ def report_segment_summary(spark: SparkSession, location: str) -> DataFrame:
     return reports.segment_summary(read_table(spark, location, "customer_segments"), feature_table(spark, location))
 
 
-def _scored_features(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+def _scored_features(spark: SparkSession, location: str, score_log: str | None = None) -> tuple[DataFrame, DataFrame]:
     base = feature_table(spark, location)
     scored = base.select("customer_id", "churned").join(
-        latest_churn_predictions(spark, location).select("customer_id", "churn_probability"), "customer_id"
+        latest_churn_predictions(spark, location, score_log).select("customer_id", "churn_probability"), "customer_id"
     )
     return base, scored
 
 
-def report_decile_lift(spark: SparkSession, location: str) -> DataFrame:
+def report_decile_lift(spark: SparkSession, location: str, score_log: str | None = None) -> DataFrame:
     """Churners, churn rate and lift per decile of the current scores."""
-    base, scored = _scored_features(spark, location)
+    base, scored = _scored_features(spark, location, score_log)
     return reports.decile_lift(base, scored)
 
 

@@ -12,8 +12,9 @@ from churnscope.ml import models as M
 from churnscope.ml import preprocess as PP
 from churnscope.ml import segments as SG
 from churnscope.plans import models as PM
+from churnscope.plans.exports import campaign_list
 from churnscope.plans.profiles import profiles_table
-from churnscope.plans.warehouse import feature_table
+from churnscope.plans.warehouse import feature_table, latest_churn_predictions, report_decile_lift
 from compare import assert_same_rows, rows_of_spark
 
 
@@ -79,8 +80,8 @@ def test_saved_model_reproduces_held_out_scores(spark, small_dir, trained, tmp_p
     assert joined.filter(F.abs(F.col("churn_probability") - F.col("again")) > 1e-12).count() == 0
     assert joined.count() == held_out.count()
     PM.score_customers(spark, small_dir, model_dir=model_dir, score_log=str(tmp_path / "log"))
-    log = PM.logged_scores(spark, str(tmp_path / "log"))
-    assert log.columns == ["customer_id", "churn_probability", "model_version", "scored_at"]
+    log = spark.read.parquet(str(tmp_path / "log"))
+    assert set(log.columns) == {"customer_id", "churn_probability", "model_version", "scored_at"}
     assert log.count() == scored.count()  # the second run took the place of the first
 
 
@@ -101,6 +102,33 @@ def test_warehouse_customers_are_encoded_and_scored_with_saved_state(spark, smal
     assert scored.filter("churn_probability between 0 and 1").count() == scored.count()
 
 
+def test_reports_read_logged_scores(spark, small_dir, trained, tmp_path):
+    model_dir, _ = trained
+    log = str(tmp_path / "log")
+    scored = PM.score_warehouse_customers(spark, small_dir, model_dir, log)
+    PM.log_scores(scored.filter("churn_probability > 0.5"), log, "another_model")
+    assert spark.read.parquet(log).groupBy("model_version").count().count() == 2
+    PM.log_scores(scored, log, "another_model")
+    assert spark.read.parquet(log).count() == 2 * scored.count()
+    current = latest_churn_predictions(spark, small_dir, log)
+    assert_same_rows(
+        rows_of_spark(current.select("customer_id", "churn_probability")), rows_of_spark(scored.select("customer_id", "churn_probability"))
+    )
+    lift = report_decile_lift(spark, small_dir, log)
+    assert lift.agg(F.sum("n_customers")).first()[0] == scored.count()
+    listed = campaign_list(spark, small_dir, score_log=log).collect()
+    assert listed and [r.churn_probability for r in listed] == sorted((r.churn_probability for r in listed), reverse=True)
+
+
+def test_retraining_leaves_earlier_results_readable(spark, small_dir, trained):
+    model_dir, held_out = trained
+    before = held_out.count()
+    PM.train_logistic(spark, small_dir, model_dir=model_dir)
+    first = PM.score_customers(spark, small_dir, model_dir=model_dir)
+    PM.train_boosted_trees(spark, small_dir, seed=7, model_dir=model_dir)
+    assert held_out.count() == before and first.count() > before
+
+
 def test_feature_importance_ranks(spark, small_dir, trained, tmp_path):
     model_dir, _ = trained
     ranking = PM.feature_importance(spark, small_dir, model_dir=model_dir, out=str(tmp_path / "fi")).collect()
