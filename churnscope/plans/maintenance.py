@@ -1,4 +1,4 @@
-"""Table maintenance jobs: validation with quarantine, current billing, segment loads, feature refresh."""
+"""Table maintenance jobs: validation with quarantine, current billing, segment loads."""
 
 from __future__ import annotations
 
@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from churnscope.constants import AS_OF, CATEGORY_COLUMNS, CATEGORY_VALUES
 from churnscope.functions.columns import canonical_category, ts_literal
-from churnscope.operators import rollups
 from churnscope.session import job_dir, location_key, run_concurrently
 from churnscope.sources.schemas import BILLING, CUSTOMER_SEGMENTS
 from churnscope.sources.versioned import VersionedTable
-from churnscope.sources.warehouse import read_table, read_warehouse
+from churnscope.sources.warehouse import read_table
 
 
 # ---------------------------------------------------------------- validation
@@ -232,44 +231,6 @@ def load_customer_segments(
     return load_customer_segments_into(spark, path, assignments, stamp, read_table(spark, location, "customer_segments"))
 
 
-# ---------------------------------------------------------------- feature refresh
-
-def refresh_feature_table(
-    spark: SparkSession, table_path: str, location: str, as_of: _dt.datetime
-) -> DataFrame:
-    """One scheduled run: recompute the features at ``as_of`` and merge them in.
-
-    Rows whose values changed are replaced, new customers added, customers
-    gone from the source removed, unchanged rows carried over; the run's
-    as-of time is recorded in the commit log.  Re-running a run, or
-    restarting one that stopped, yields the same table.
-    """
-    table = VersionedTable(spark, table_path)
-    fresh = rollups.feature_base(read_warehouse(spark, location), as_of)
-    current = table.read(fresh.schema)
-    if current is None:
-        return table.commit(fresh, {"as_of": as_of.isoformat(), "changed": "all"})
-    # compare each fresh row with the stored row of the same customer
-    values = [c for c in fresh.columns if c != "customer_id"]
-    stored = current.select("customer_id", *[F.col(c).alias(f"_old_{c}") for c in values])
-    paired = fresh.join(stored, "customer_id", "left")
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    changed = paired.filter(~same).select(*fresh.columns)
-    unchanged = paired.filter(same).select("customer_id", *[F.col(f"_old_{c}").alias(c) for c in values])
-    merged = unchanged.unionByName(changed)
-    return table.commit(merged, {"as_of": as_of.isoformat()})
-
-
-def refresh_feature_base_incremental(
-    spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF, table: str | None = None
-) -> DataFrame:
-    """Run the scheduled feature refresh once at ``as_of`` against the maintained table."""
-    path = table or f"{job_dir(spark, 'feature_table')}/{location_key(location)}"
-    return refresh_feature_table(spark, path, location, as_of)
-
-
 def ensure_segment_table(spark: SparkSession, table_path: str, seed_table: DataFrame | None = None) -> DataFrame:
     """Create the segment table when absent (empty, or from ``seed_table``) and return it."""
     table = VersionedTable(spark, table_path)

@@ -20,11 +20,19 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def source_files(spark: SparkSession, location: str, names: list[str]) -> DataFrame:
+    """The tables' present files: table, path, length and modification time.  Files are listed, not read."""
+    def listed(name: str) -> DataFrame:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(location, name))
+        return files.select(F.lit(name).alias("table"), "path", "length", "modificationTime")
+
+    return reduce(DataFrame.union, map(listed, names))
+
+
 def tables_stamp(spark: SparkSession, location: str, names: list[str]) -> str:
-    """Identity of the tables' present files, from their paths, sizes and modification times."""
-    parts = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
-    files = [spark.read.parquet(table_path(location, n)).select(F.xxhash64(*parts).alias("file")).distinct() for n in names]
-    n, total = reduce(DataFrame.union, files).agg(F.count("file"), F.sum(F.col("file").cast("decimal(20,0)"))).first()
+    """Identity of the tables' present files."""
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    n, total = source_files(spark, location, names).agg(F.count(F.lit(1)), F.sum(file)).first()
     return f"{n}:{total}"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnscope.plans import maintenance as MT
 from churnscope.plans import maintenance_sql as Q
+from churnscope.plans.refresh import COLUMNS, refresh_feature_base_incremental, refresh_feature_table
 from churnscope.plans.warehouse_sql import FEATURE_BASE_SQL
 from churnscope.sources.schemas import BILLING, CUSTOMER_SEGMENTS
 from churnscope.sources.versioned import VersionedTable
@@ -77,9 +78,9 @@ def test_segment_load_upserts_and_rejects(spark, tmp_path):
 def test_feature_refresh_runs_converge(spark, small_dir, tmp_path):
     path = str(tmp_path / "features")
     for as_of in [dt.datetime(2024, 11, 1), dt.datetime(2024, 12, 1), dt.datetime(2025, 1, 1)]:
-        MT.refresh_feature_table(spark, path, small_dir, as_of)
+        refresh_feature_table(spark, path, small_dir, as_of)
     # repeating the last run changes nothing
-    final = MT.refresh_feature_table(spark, path, small_dir, dt.datetime(2025, 1, 1))
+    final = refresh_feature_table(spark, path, small_dir, dt.datetime(2025, 1, 1))
     assert_same_rows(rows_of_spark(final), rows_of_duck(duck_for(small_dir), FEATURE_BASE_SQL))
     history = VersionedTable(spark, path).history()
     assert [h["as_of"][:10] for h in history] == ["2024-11-01", "2024-12-01", "2025-01-01", "2025-01-01"]
@@ -87,13 +88,31 @@ def test_feature_refresh_runs_converge(spark, small_dir, tmp_path):
 
 def test_feature_refresh_removes_departed_customers(spark, small_dir, tmp_path):
     path = str(tmp_path / "features")
-    MT.refresh_feature_table(spark, path, small_dir, dt.datetime(2025, 1, 1))
+    refresh_feature_table(spark, path, small_dir, dt.datetime(2025, 1, 1))
     trimmed = str(tmp_path / "trimmed")
     for name in ["customers", "billing", "support_tickets", "login_sessions", "customer_transactions", "nps_responses"]:
         df = read_table(spark, small_dir, name)
         if name == "customers":
             df = df.filter(F.col("customer_id") != "CUST_00000000")
         df.write.parquet(f"{trimmed}/{name}.parquet")
-    after = MT.refresh_feature_table(spark, path, trimmed, dt.datetime(2025, 1, 1))
+    after = refresh_feature_table(spark, path, trimmed, dt.datetime(2025, 1, 1))
     assert after.filter(F.col("customer_id") == "CUST_00000000").count() == 0
     assert after.count() == read_table(spark, trimmed, "customers").select("customer_id").distinct().count()
+
+
+def test_feature_refresh_reads_new_files_only(spark, small_dir, tmp_path):
+    """Records arrive in three deliveries, some of them late and some twice."""
+    location, path = str(tmp_path / "tables"), str(tmp_path / "features")
+    read_table(spark, small_dir, "customers").write.parquet(f"{location}/customers.parquet")
+    for delivery, month in enumerate([10, 12, 13]):
+        for name, columns in COLUMNS.items():
+            rows = read_table(spark, small_dir, name)
+            late = F.pmod(F.xxhash64("customer_id", columns[1]), F.lit(10)) == 0
+            at = F.when(late, F.lit("2025-01-01")).otherwise(F.date_format(columns[1], "yyyy-MM-dd"))
+            due = F.when(at < "2024-10-01", 0).when(at < "2024-12-01", 1).otherwise(2)
+            again = (due < delivery) & (F.pmod(F.xxhash64(columns[1]), F.lit(20)) == 0)
+            rows.filter((due == delivery) | again).coalesce(1).write.mode("append").parquet(f"{location}/{name}.parquet")
+        as_of = dt.datetime(2024 + month // 13, month % 12 if month > 12 else month, 1)
+        found = refresh_feature_base_incremental(spark, location, as_of, path)
+    assert_same_rows(rows_of_spark(found), rows_of_duck(duck_for(small_dir), FEATURE_BASE_SQL))
+    assert [h["new_files"] for h in VersionedTable(spark, path).history()] == [None, 5, 5]
