@@ -58,12 +58,12 @@ class TrainedModel:
         return out.select(*keep, vector_to_array("probability")[1].alias("churn_probability"))
 
     def save(self, path: str) -> None:
+        """Write the model to a new folder."""
         spark = SparkSession.getActiveSession()
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        spark.createDataFrame(self.stats, STATS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/stats")
-        spark.createDataFrame([(self.high_spender_threshold,)], "high_spender_threshold double").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/feature_state")
+        self.pipeline.write().save(f"{path}/pipeline")
+        spark.createDataFrame(self.stats, STATS_SCHEMA).coalesce(1).write.parquet(f"{path}/stats")
+        state = spark.createDataFrame([(self.high_spender_threshold,)], "high_spender_threshold double")
+        state.coalesce(1).write.parquet(f"{path}/feature_state")
 
 
 def load_model(spark: SparkSession, path: str) -> TrainedModel:

@@ -121,10 +121,10 @@ def validate_warehouse_tables(spark: SparkSession, location: str, out: str | Non
     def validate(table: str) -> DataFrame:
         df = read_table(spark, location, table)
         flagged = flag_rows(df, table, None if table == "customers" else known)
-        flagged.write.mode("overwrite").parquet(f"{base}/_flagged/{table}")
+        flagged.write.parquet(f"{base}/_flagged/{table}")
         stored = spark.read.parquet(f"{base}/_flagged/{table}")
-        stored.filter(F.size("failed_checks") > 0).write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
-        stored.filter(F.size("failed_checks") == 0).drop("_copies", "failed_checks").write.mode("overwrite").parquet(
+        stored.filter(F.size("failed_checks") > 0).write.parquet(f"{base}/quarantine/{table}")
+        stored.filter(F.size("failed_checks") == 0).drop("_copies", "failed_checks").write.parquet(
             f"{base}/clean/{table}"
         )
         return check_counts(stored, table)
@@ -135,7 +135,7 @@ def validate_warehouse_tables(spark: SparkSession, location: str, out: str | Non
     summary = results[0]
     for r in results[1:]:
         summary = summary.unionByName(r)
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{base}/summary")
+    summary.coalesce(1).write.parquet(f"{base}/summary")
     return spark.read.parquet(f"{base}/summary")
 
 

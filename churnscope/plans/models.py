@@ -13,7 +13,6 @@ import datetime as _dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +20,12 @@ from churnscope.functions.columns import nan_to_null
 from churnscope.ml import models as M
 from churnscope.ml import preprocess as PP
 from churnscope.ml import segments as SG
+from churnscope.ml.artifacts import stored_evaluations
 from churnscope.operators import profiles as P
 from churnscope.operators.evaluation import auc_by_group, retention_lift
 from churnscope.operators.exports import cumulative_lift
 from churnscope.plans.maintenance import load_customer_segments_into
-from churnscope.plans.profiles import profiles_table
+from churnscope.plans.profiles import feature_state, profiles_table
 from churnscope.plans.warehouse import feature_table
 from churnscope.session import job_dir, location_key
 from churnscope.sources.sinks import write_json_record, write_report
@@ -65,25 +65,20 @@ def fit_preprocessor(spark: SparkSession, location: str, model_dir: str | None =
         stats = spark.createDataFrame(
             PP.fit_preprocessor(P.engineer_features(clean, threshold)).collect(), PP.STATS_SCHEMA
         )
-        stats.withColumn("high_spender_threshold", F.lit(threshold).cast("double")).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{base}/preprocessor")
-        return stats
+        state = spark.createDataFrame([(threshold,)], "high_spender_threshold double").coalesce(1)
+        feature_state(spark, base).commit(state)
+        return VersionedTable(spark, f"{base}/preprocessor").commit(stats.coalesce(1))
     finally:
         clean.unpersist()
 
 
 def _saved_preprocessor(spark: SparkSession, location: str, model_dir: str | None) -> tuple[list, float | None]:
     """The saved statistics and high-spender threshold; they are fitted first if there are none."""
-    path = f"{model_dir or default_model_dir(spark, location)}/preprocessor"
-    try:
-        saved = spark.read.parquet(path).collect()
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        fit_preprocessor(spark, location, model_dir)
-        saved = spark.read.parquet(path).collect()
-    return saved, saved[0]["high_spender_threshold"] if saved else None
+    base = model_dir or default_model_dir(spark, location)
+    saved = VersionedTable(spark, f"{base}/preprocessor").read()
+    if saved is None:
+        saved = fit_preprocessor(spark, location, model_dir)
+    return saved.collect(), feature_state(spark, base).read().first()["high_spender_threshold"]
 
 
 def preprocess_features(spark: SparkSession, location: str, model_dir: str | None = None) -> DataFrame:
@@ -178,9 +173,10 @@ def _model_path(spark: SparkSession, location: str, kind: str, model_dir: str |
 
 def log_scores(scored: DataFrame, log: str, model_version: str) -> None:
     """Put customer_id and churn_probability into the score log at ``log``, in place of an earlier run of this version."""
-    scored.select(
+    run = scored.select(
         "customer_id", "churn_probability", F.lit(model_version).alias("model_version"), F.localtimestamp().alias("scored_at")
-    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(log)
+    )
+    VersionedTable(scored.sparkSession, log).commit(run, {"model_version": model_version})
 
 
 def _store_scores(spark: SparkSession, model: M.TrainedModel, engineered: DataFrame, path: str, log: str) -> DataFrame:
@@ -253,7 +249,7 @@ def feature_importance(
     """The boosted-tree model's inputs ranked by importance; written as CSV."""
     path = _model_path(spark, location, M.BOOSTED_TREES, model_dir, seed)
     ranking = M.feature_importance(M.load_model(spark, path))
-    write_report(ranking, out or f"{path}/feature_importance")
+    write_report(ranking, out or f"{path}/feature_importance/{uuid.uuid4().hex}")
     return ranking
 
 
@@ -279,15 +275,13 @@ def train_churn_models(
     decile table and targeting-lift record.  Returns the evaluation table.
     """
     base = model_dir or default_model_dir(spark, location)
+    out = f"{base}/results/{uuid.uuid4().hex}"
     evaluation = auc_roc(spark, location, seed, base)
-    write_report(evaluation, f"{base}/evaluation")
-    feature_importance(spark, location, base, f"{base}/feature_importance", seed)
+    feature_importance(spark, location, base, f"{out}/feature_importance", seed)
     held_out = _runs(spark, base, M.BOOSTED_TREES).read()
-    write_report(decile_table(held_out), f"{base}/decile_lift_table")
-    write_json_record(retention_lift(held_out, 0.2, value_per_churner), f"{base}/retention_lift")
-    return spark.read.option("header", True).schema("model string, n_test bigint, n_churners bigint, auc double").csv(
-        f"{base}/evaluation"
-    )
+    write_report(decile_table(held_out), f"{out}/decile_lift_table")
+    write_json_record(retention_lift(held_out, 0.2, value_per_churner), f"{out}/retention_lift")
+    return stored_evaluations(spark, base).commit(evaluation.coalesce(1), {"results": out})
 
 
 def segment_customers(
@@ -301,7 +295,7 @@ def segment_customers(
         engineered = P.engineer_features(clean, P.high_spender_threshold(clean))
         assignments, centres = SG.segment_customers(engineered, n_clusters, seed)
         base = model_dir or default_model_dir(spark, location)
-        centres.coalesce(1).write.mode("overwrite").parquet(f"{base}/segment_centres")
+        VersionedTable(spark, f"{base}/segment_centres").commit(centres.coalesce(1))
         out = f"{base}/segment_assignments/{uuid.uuid4().hex}"
         assignments.write.parquet(out)
     finally:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from churnscope.operators import profiles as P
 from churnscope.session import job_dir, run_concurrently
 from churnscope.sources.profiles import read_profiles
 from churnscope.sources.sinks import write_report, write_table
+from churnscope.sources.versioned import VersionedTable
 from churnscope.sources.warehouse import table_path
 
 
@@ -39,20 +38,23 @@ def engineered_profiles(spark: SparkSession, location: str) -> tuple[DataFrame,
     return P.engineer_features(clean, threshold), threshold
 
 
+def feature_state(spark: SparkSession, folder: str) -> VersionedTable:
+    """The high-spender threshold kept with the fitted state of a model folder."""
+    return VersionedTable(spark, f"{folder}/feature_state")
+
+
 def engineer_features(spark: SparkSession, location: str, state_dir: str | None = None) -> DataFrame:
     """Derived behavioural features for every customer.
 
-    The high-spender threshold is stored as JSON under ``state_dir``
-    (default: the location's model folder) with the rest of the fitted
-    state, so that scoring reuses the value fitted here.
+    The high-spender threshold is kept with the fitted state under ``state_dir``
+    (default: the location's model folder), from which ``preprocess_features`` and
+    ``encode_warehouse_customers`` take it.
     """
     from churnscope.plans.models import default_model_dir
 
     df, threshold = engineered_profiles(spark, location)
-    folder = state_dir or default_model_dir(spark, location)
-    spark.createDataFrame([(json.dumps({"high_spender_threshold": threshold}),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{folder}/feature_state")
+    state = spark.createDataFrame([(threshold,)], "high_spender_threshold double").coalesce(1)
+    feature_state(spark, state_dir or default_model_dir(spark, location)).commit(state)
     return df
 
 

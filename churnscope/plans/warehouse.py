@@ -19,6 +19,7 @@ from churnscope.operators.evaluation import auc_by_group, retention_lift as _ret
 from churnscope.sources.sinks import publish_report, write_json_record, write_report, write_table
 from churnscope.sources.warehouse import read_table, read_warehouse
 from churnscope.session import job_dir, run_concurrently
+from churnscope.sources.versioned import VersionedTable
 
 FEATURE_VIEW = "churn_feature_base"
 
@@ -52,7 +53,7 @@ def latest_churn_predictions(spark: SparkSession, location: str, score_log: str
     """One current score per known customer from the table of predictions and, if given, the log of later scoring runs."""
     predictions = read_table(spark, location, "churn_predictions")
     if score_log is not None:
-        predictions = predictions.unionByName(spark.read.schema(predictions.schema).parquet(score_log))
+        predictions = predictions.unionByName(VersionedTable(spark, score_log).read_newest_by("model_version", predictions.schema))
     return scores.latest_predictions(predictions, read_table(spark, location, "customers"))
 
 

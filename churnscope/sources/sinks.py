@@ -1,4 +1,7 @@
-"""Writers for tables, dashboard reports and JSON records."""
+"""Writers for tables, dashboard reports and JSON records.
+
+None of them replaces anything: a path that exists is an error.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +9,12 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table (replacing it) and return a scan of the result.
+    """Write ``df`` as a new Parquet table and return a scan of the result.
 
     Reading the written files back cuts the lineage: later steps start from
     the stored table instead of recomputing the plan.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -25,12 +28,12 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     ``single_file=False`` keeps Spark's partitioned output for large lists.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def write_json_record(df: DataFrame, path: str) -> None:
     """Write a one-row result as a single JSON document."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.json(path)
 
 
 def publish_report(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:

@@ -75,6 +75,12 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/{newest.folder}")
 
+    def read_newest_by(self, key: str, schema) -> DataFrame:
+        """The rows of the newest commit for each value recorded under ``key``."""
+        value = F.get_json_object("info", f"$.{key}")
+        newest = self._commits().groupBy(value).agg(F.max(F.struct("version", "folder"))["folder"].alias("folder"))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{row.folder}" for row in newest.collect()))
+
     def commit(self, df: DataFrame, info: dict | None = None) -> DataFrame:
         """Write ``df`` as the next version, then record it; returns a scan of it."""
         version = (self.current_version() or 0) + 1

@@ -15,6 +15,8 @@ from churnscope.plans import models as PM
 from churnscope.plans.exports import campaign_list
 from churnscope.plans.profiles import profiles_table
 from churnscope.plans.warehouse import feature_table, latest_churn_predictions, report_decile_lift
+from churnscope.sources.schemas import CHURN_PREDICTIONS
+from churnscope.sources.versioned import VersionedTable
 from compare import assert_same_rows, rows_of_spark
 
 
@@ -80,8 +82,7 @@ def test_saved_model_reproduces_held_out_scores(spark, small_dir, trained, tmp_p
     assert joined.filter(F.abs(F.col("churn_probability") - F.col("again")) > 1e-12).count() == 0
     assert joined.count() == held_out.count()
     PM.score_customers(spark, small_dir, model_dir=model_dir, score_log=str(tmp_path / "log"))
-    log = spark.read.parquet(str(tmp_path / "log"))
-    assert set(log.columns) == {"customer_id", "churn_probability", "model_version", "scored_at"}
+    log = logged(spark, str(tmp_path / "log"))
     assert log.count() == scored.count()  # the second run took the place of the first
 
 
@@ -90,7 +91,7 @@ def test_warehouse_customers_are_encoded_and_scored_with_saved_state(spark, smal
     PM.fit_preprocessor(spark, small_dir, model_dir)
     encoded = PM.encode_warehouse_customers(spark, small_dir, model_dir)
     assert encoded.columns == PM.preprocess_features(spark, small_dir, model_dir).columns
-    saved = {r.column_name: r for r in spark.read.parquet(f"{model_dir}/preprocessor").collect()}
+    saved = {r.column_name: r for r in VersionedTable(spark, f"{model_dir}/preprocessor").read().collect()}
     charges = saved["monthly_charges"]
     raw = feature_table(spark, small_dir).select("customer_id", F.col("monthly_charges").alias("raw"))
     expected = (F.coalesce("raw", F.lit(charges.fill_number)) - charges.mean) / charges.scale
@@ -102,14 +103,18 @@ def test_warehouse_customers_are_encoded_and_scored_with_saved_state(spark, smal
     assert scored.filter("churn_probability between 0 and 1").count() == scored.count()
 
 
+def logged(spark, log):
+    return VersionedTable(spark, log).read_newest_by("model_version", CHURN_PREDICTIONS)
+
+
 def test_reports_read_logged_scores(spark, small_dir, trained, tmp_path):
     model_dir, _ = trained
     log = str(tmp_path / "log")
     scored = PM.score_warehouse_customers(spark, small_dir, model_dir, log)
     PM.log_scores(scored.filter("churn_probability > 0.5"), log, "another_model")
-    assert spark.read.parquet(log).groupBy("model_version").count().count() == 2
+    assert logged(spark, log).groupBy("model_version").count().count() == 2
     PM.log_scores(scored, log, "another_model")
-    assert spark.read.parquet(log).count() == 2 * scored.count()
+    assert logged(spark, log).count() == 2 * scored.count()
     current = latest_churn_predictions(spark, small_dir, log)
     assert_same_rows(
         rows_of_spark(current.select("customer_id", "churn_probability")), rows_of_spark(scored.select("customer_id", "churn_probability"))
