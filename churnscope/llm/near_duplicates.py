@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.texts import SpanHashes, mix, pieces, read_table, word_spans
+from churnscope.llm.texts import SpanHashes, mix, pieces, read_table, release_storage, word_spans
 from churnscope.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -201,6 +201,7 @@ def link_groups(links: DataFrame) -> DataFrame:
         after = step.join(jump, "next").select("node", F.least("next", "far").alias("next"), "group").checkpoint()
         changed = after.where("next <> group").limit(1).count()
         groups = after.select("node", F.col("next").alias("group"))
+        release_storage(links.sparkSession)
         if not changed:
             return groups
 
@@ -382,6 +383,7 @@ def text_groups(texts: DataFrame) -> DataFrame:
     ties = ties_in_runs(texts, forest, circles, shared).checkpoint()
     if not ties.isEmpty():
         circles = link_groups(circles.select(F.col("node").alias("a"), F.col("group").alias("b")).union(ties))
+    release_storage(texts.sparkSession)
     links = links_in_circles(texts, circles).checkpoint()
     counts = links.groupBy("node").agg(F.sum("n").alias("n_links"))
     return link_groups(links.select(F.col("node").alias("a"), F.col("near").alias("b"))).join(counts, "node")

@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def release_storage(spark: SparkSession) -> None:
+    """Delete the shuffle files and checkpoints of frames that are out of use.
+
+    Spark does so when the JVM collects the frames, which a job of many small steps
+    may put off until its disks are full.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def label_fold(doc_id: Column) -> Column:
     """Fold 0 to 3 of a document; fold 2 is held out from every fit."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4))
