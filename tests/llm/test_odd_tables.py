@@ -6,14 +6,16 @@ import pytest
 
 import corpus_pipeline
 from churnscope.llm import (
-    byte_repeats, decontaminate, fingerprints, html_text, near_duplicates, pieces, quality, sharding, toxicity, word_repeats,
+    byte_repeats, decontaminate, fingerprints, html_text, infilling, manifest, near_duplicates, pieces, private_data, quality, sharding,
+    toxicity, word_repeats,
 )
 from conftest import data_root
 
 JOBS = [
     sharding.shard_documents, toxicity.toxicity_of_documents, quality.quality_of_documents, word_repeats.documents_without_repeats,
     near_duplicates.near_duplicates_of_documents, pieces.encoded_documents, fingerprints.fingerprints_of_documents,
-    byte_repeats.documents_without_earlier_bytes,
+    byte_repeats.documents_without_earlier_bytes, manifest.manifest_of_documents, infilling.infilling_of_documents,
+    private_data.personal_data_in_documents,
 ]
 
 
