@@ -15,7 +15,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ["warehouse", "profiles", "models", "exports", "maintenance", "streams", "approximate"]
+PLAN_MODULES = ["warehouse", "profiles", "models", "exports", "forecast", "maintenance", "refresh", "streams", "approximate"]
 
 
 def jobs() -> dict[str, object]:
