@@ -3,12 +3,15 @@
 The standard library's parser streams events; they are gathered into blocks of
 text, each with the number of tags it holds.  Parts that are never content
 (menus, footers, adverts, forms, comments and the like) are left out by element
-name, or by the words of their class, id or role.  Forms and such words can also
-belong to a wrapper of the whole page, so what encloses the largest stretch of
-text stays.  Text per tag, smoothed over
-neighbouring blocks, then tells dense article text from lists of links: the
-blocks between the first and the last dense one are the content region.  Where
-the page marks its article, that element bounds the region.
+name, or by the words of their class, id or role.  Some of these words also name
+content (a table of share prices, related work): such a part goes only if it holds
+labels and links rather than prose.  Forms and such words can also belong to a
+wrapper of the whole page, so what encloses the largest stretch of text stays.
+
+Text per tag, smoothed over neighbouring blocks, then tells dense article text
+from lists of links: the blocks between the first and the last dense one are the
+content region.  Where the page marks articles, the longest is the region, with
+those that are about as dense and not much shorter; teasers of other pages are not.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.llm.texts import read_table
 
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in blocks
-DENSE_SHARE = 0.5  # of the mean smoothed ratio
+DENSE_SHARE = 0.5  # of the mean smoothed ratio, or of the longest article's
+LENGTH_SHARE = 0.25  # of the longest article, for another one to be content as well
+LABEL_CHARS = 40  # text outside links from which a part can be prose
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset(
     "aside button canvas datalist dialog footer head header iframe map menu nav noscript object script select style"
@@ -38,9 +43,10 @@ INLINE = frozenset(
 HINTS = frozenset(
     "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation"
-    " newsletter notice notices pagination pager popup promo promoted promotion recommended related search share sharing"
-    " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " newsletter notice notices pagination pager popup promo promoted sidebar signup sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
+WEAK_HINTS = frozenset("promotion recommended related search share sharing social".split())  # also name content
 _HINT = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _SPACE = re.compile(r"\s+")
 
@@ -49,7 +55,8 @@ class PageBlocks(HTMLParser):
     """Collect (parts, tags, article number) of every block that may be content.
 
     A part is a piece of text with the innermost doubtful element around it: a form,
-    or one whose class, id or role hints at page furniture.  0 stands for none.
+    or one whose class, id or role hints at page furniture.  0 stands for none.  It
+    also tells whether the text is a link's.
     """
 
     def __init__(self) -> None:
@@ -57,35 +64,40 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, bool, bool, int]] = []  # name, hidden, article, doubtful element around it
         self.doubtful = 0
         self.around = [0]  # for each doubtful element, the next one around it
+        self.weak = [False]  # whether only a weak hint makes it doubtful
+        self.link = False
         self.hidden = self.articles = self.article = 0
-        self.parts: list[tuple[str, int]] = []
+        self.parts: list[tuple[str, int, bool]] = []
         self.tags = 0
-        self.blocks: list[tuple[list[tuple[str, int]], int, int]] = []
+        self.blocks: list[tuple[list[tuple[str, int, bool]], int, int]] = []
 
     def end_block(self) -> None:
-        if any(not text.isspace() for text, _ in self.parts):
+        if any(not text.isspace() for text, _, _ in self.parts):
             self.blocks.append((self.parts, self.tags, self.article if self.articles else 0))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
-            self.parts.append((" ", self.doubtful))
+            self.parts.append((" ", self.doubtful, self.link))
         elif tag not in INLINE:
             self.end_block()
             if self.open and self.open[-1][0] == tag and tag in ("p", "li", "option", "tr", "td", "th", "dt", "dd"):
                 self.close_last()  # such elements end where the next one begins
         if tag in VOID:
             return
-        hidden, doubtful = tag in HIDDEN, tag == "form"
-        if not hidden and attrs and tag not in ("html", "body", "article", "main"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            doubtful = doubtful or any(w.lower() in HINTS for w in _HINT.findall(named))
+        self.link = self.link or tag == "a"
+        hidden, doubtful, weak = tag in HIDDEN, tag == "form", False
+        if not hidden and attrs and tag not in ("html", "body"):
+            named = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _HINT.findall(v)}
+            doubtful = doubtful or not named.isdisjoint(HINTS)
+            weak = not doubtful and not named.isdisjoint(WEAK_HINTS)
             hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         article = tag in ("article", "main")
         self.open.append((tag, hidden, article, self.doubtful))
-        if doubtful:
+        if doubtful or weak:
             self.around.append(self.doubtful)
+            self.weak.append(weak)
             self.doubtful = len(self.around) - 1
         self.hidden += hidden
         if article:
@@ -99,6 +111,7 @@ class PageBlocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        self.link = self.link and tag != "a"
         if tag not in INLINE:
             self.end_block()
         if any(element[0] == tag for element in reversed(self.open)):
@@ -113,36 +126,67 @@ class PageBlocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.parts.append((data, self.doubtful))
+            self.parts.append((data, self.doubtful, self.link))
+
+    def prose(self) -> set[int]:
+        """Elements with a weak hint that hold more text outside links than in them, and more than a label."""
+        sizes = [[0, 0] for _ in self.around]
+        for parts, _, _ in self.blocks:
+            for text, element, link in parts:
+                sizes[element][link] += len(text.strip())
+        for element in range(len(sizes) - 1, 0, -1):  # an element comes after those around it
+            for link in (0, 1):
+                sizes[self.around[element]][link] += sizes[element][link]
+        return {e for e, (plain, linked) in enumerate(sizes) if self.weak[e] and plain >= max(LABEL_CHARS, linked)}
 
     def content(self) -> list[tuple[str, int, int]]:
-        """(text, tags, article number) of the blocks, without doubtful elements unless they enclose the largest stretch of text.
+        """(text, tags, article number) of the blocks, without doubtful elements unless they hold prose or enclose the largest stretch of text.
 
         Only text of marked articles is measured, if there is any.
         """
         marked = any(article for _, _, article in self.blocks)
+        prose = self.prose()
+        inside = [0]  # for each element, the innermost one around its text that prose doesn't clear
+        for element in range(1, len(self.around)):
+            inside.append(inside[self.around[element]] if element in prose else element)
         sizes: Counter = Counter()
         for parts, _, article in self.blocks:
             if article or not marked:
-                for text, element in parts:
-                    sizes[article, element] += len(text.strip())
+                for text, element, _ in parts:
+                    sizes[article, inside[element]] += len(text.strip())
         element = max(sizes, key=sizes.get)[1] if sizes else 0
         kept = {0}
         while element:
             kept.add(element)
-            element = self.around[element]
-        texts = (_SPACE.sub(" ", "".join(text for text, element in parts if element in kept)).strip() for parts, _, _ in self.blocks)
+            element = inside[self.around[element]]
+        texts = (
+            _SPACE.sub(" ", "".join(text for text, element, _ in parts if inside[element] in kept)).strip() for parts, _, _ in self.blocks
+        )
         return [(text, tags, article) for text, (_, tags, article) in zip(texts, self.blocks) if text]
 
 
-def dense_region(sizes: np.ndarray, tags: np.ndarray) -> tuple[int, int]:
-    """First and end block of the region whose smoothed text per tag stands out."""
+def smoothed_ratio(sizes: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """Text per tag of each block, averaged over its neighbours under a Gaussian bell."""
     ratio = sizes / np.maximum(tags, 1)
     reach = int(np.ceil(3 * SMOOTHING))
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
-    smooth = np.convolve(ratio, bell, "full")[reach : reach + len(ratio)] / np.convolve(np.ones(len(ratio)), bell, "full")[reach : reach + len(ratio)]
-    dense = np.flatnonzero(smooth >= DENSE_SHARE * smooth.mean())
-    return int(dense[0]), int(dense[-1]) + 1
+    total, weight = (np.convolve(x, bell, "full")[reach : reach + len(ratio)] for x in (ratio, np.ones(len(ratio))))
+    return total / weight
+
+
+def content_blocks(sizes: np.ndarray, tags: np.ndarray, articles: np.ndarray) -> np.ndarray:
+    """Which blocks belong to the content region; ``articles`` numbers the marked article of each block, 0 for none."""
+    smooth = smoothed_ratio(sizes, tags)
+    if not articles.any():
+        dense = np.flatnonzero(smooth >= DENSE_SHARE * smooth.mean())
+        return (np.arange(len(sizes)) >= dense[0]) & (np.arange(len(sizes)) <= dense[-1])
+    length = np.bincount(articles, sizes)
+    length[0] = 0
+    density = np.bincount(articles, sizes * smooth) / np.maximum(length, 1)
+    longest = length.argmax()
+    chosen = (length >= LENGTH_SHARE * length[longest]) & (density >= DENSE_SHARE * density[longest])
+    chosen[0] = False
+    return chosen[articles]
 
 
 def main_text(html: str | None) -> str:
@@ -152,18 +196,16 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_block()
     blocks = page.content()
-    marked = [b for b in blocks if b[2]]
-    if marked:
-        return " ".join(text for text, _, _ in marked)
     if not blocks:
         return ""
-    first, end = dense_region(np.array([len(b[0]) for b in blocks], float), np.array([b[1] for b in blocks]))
-    return " ".join(text for text, _, _ in blocks[first:end])
+    texts, tags, articles = zip(*blocks)
+    chosen = content_blocks(np.array([len(t) for t in texts], float), np.array(tags), np.array(articles))
+    return " ".join(text for text, keep in zip(texts, chosen) if keep)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Replace the column ``html`` by ``text`` and ``n_chars``."""
-    names = [c for c in pages.columns if c != html]
+    """Replace the column ``html`` by ``text`` and ``n_chars``; columns of these names give way."""
+    names = [c for c in pages.columns if c not in (html, "text", "n_chars")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +215,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
                 [*names, "text", "n_chars"],
             )
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name != html]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name in names]
     return pages.mapInArrow(extract, ", ".join([*fields, "text string", "n_chars long"]))
 
 

@@ -34,6 +34,26 @@ def test_main_text_in_a_wrapper_is_kept(wrapper, element):
     assert html_text.main_text(page) == " ".join(f"Paragraph {i} of the text that the page is about." for i in range(6))
 
 
+STORY = " ".join(f"Paragraph {i} of the text that the page is about, with some more words." for i in range(6))
+
+
+@pytest.mark.parametrize(
+    ("inside", "beside", "more"),
+    [
+        ("", "<article class='comment'><p>I read all of this and agree with every single word.</p></article>", ""),
+        ("", "<article><h3><a href=x>Next story</a></h3><p>What happened then</p><a href=x>Read on</a></article>", ""),
+        ("<div class='share-price-table'><table><tr><td>Price of a share in the first quarter<td>12.50</table></div>", "", " Price of a share in the first quarter 12.50"),
+        ("<div id='search-results'><p>The search for the lost ship gave no results for years.</p></div>", "", " The search for the lost ship gave no results for years."),
+        ("<section class='related-work'><p>Others have measured it <a href=x>before</a> with other tools.</p></section>", "", " Others have measured it before with other tools."),
+        ("<div class='related'><a href=x>Ten other things that you must read today</a> <a href=y>More</a></div><div class='share'>Share</div>", "", ""),
+    ],
+)
+def test_marks_and_class_names_only_weigh_in(inside, beside, more):
+    paragraphs = "".join(f"<p>{s.strip()}.</p>" for s in STORY.split(".") if s)
+    page = f"<body><nav>Home</nav><article>{paragraphs}{inside}</article>{beside}<footer>End</footer></body>"
+    assert html_text.main_text(page) == STORY + more
+
+
 def test_fingerprints_follow_the_order_of_keys(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "BLOCK_ROWS", 7)
     draw = random.Random(2)
