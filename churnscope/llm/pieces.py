@@ -5,7 +5,9 @@ another character, and around characters outside the vocabulary.  Distinct words
 of equal length then advance together through a Viterbi search, one character at
 a time.  For every word and every length, the hash of the last characters is
 looked up among the sorted piece keys, and the best way to end a piece here is
-kept as a backpointer.
+kept as a backpointer.  A very long word is cut into stretches that advance
+together as well; each starts some characters early and counts from where it
+agrees with the one before.
 
 In a unigram vocabulary the best way has the highest total score.  In a
 byte-pair vocabulary pieces have no scores to add: a way is right if merging by
@@ -22,12 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.llm.texts import pieces, read_table
+from churnscope.llm.texts import SpanHashes, pieces, read_table
 
 MARK = 0x2581  # stands for a space
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
 KNOWN_WORDS = 1_000_000  # words that a task remembers
+STRETCH = 1024  # characters of a long word that advance as one row
+LEAD = 256  # characters before a stretch in which its pieces fall in line
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -134,14 +138,23 @@ class PieceTable:
             a, b = np.where(undo_left, self.halves[a, 1], a), np.where(undo_left, b, self.halves[b, 0])
         return apart
 
-    def segment(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of equally long words (one row of characters each), all in one array, and their number by word."""
+    def advance(self, words: np.ndarray, known: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Best score up to each character of equally long words, and the last piece there (character by word).
+
+        ``known`` has both for the first characters, where a word goes on from earlier text.
+        """
         count, length = words.shape
         sums = np.zeros((length + 1, count), np.uint64)
         best = np.zeros((length + 1, count))
         last = np.full((length + 1, count), -1, np.int32)
+        first = 1
+        if known:
+            first = len(known[0])
+            best[:first], last[:first] = known
         for end in range(1, length + 1):
             sums[end] = sums[end - 1] * _BASE + words[:, end - 1] + np.uint64(1)
+            if end < first:
+                continue
             sizes = np.arange(min(end, self.longest), 0, -1)  # of equal scores the longest last piece wins
             found = self.find(sums[end] - sums[end - sizes] * self.powers[sizes][:, None])
             value = np.full(found.shape, -np.inf)
@@ -154,6 +167,12 @@ class PieceTable:
                 value[size[fits], word[fits]] = 0.0
             pick = value.argmax(0)
             best[end], last[end] = value[pick, np.arange(count)], found[pick, np.arange(count)]
+        return best, last
+
+    def segment(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of equally long words (one row of characters each), all in one array, and their number by word."""
+        count, length = words.shape
+        last = self.advance(words)[1]
         back = []
         rows, at = np.arange(count), np.full(count, length)
         while len(rows):
@@ -164,6 +183,48 @@ class PieceTable:
         rows, found = (np.concatenate(x) for x in zip(*back[::-1]))
         return found[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=count)
 
+    def segment_long(self, word: np.ndarray) -> np.ndarray:
+        """Pieces of one long word.
+
+        The last piece at a character depends only on the ``longest`` characters
+        before it.  So a stretch that agrees there with the one before it is right
+        from then on; any other is walked again from what is known, once where a
+        pattern repeats.
+        """
+        width, walked = LEAD + STRETCH, {}
+        last = np.full(len(word) + 1, -1, np.int32)
+        best = np.zeros(len(word) + 1)
+        starts = np.arange(0, max(len(word) - LEAD, 1), STRETCH)
+        for group in np.array_split(starts, len(starts) // 400 + 1):
+            texts = np.zeros((len(group), width), np.uint64)
+            for row, start in zip(texts, group):
+                row[: len(word) - start] = word[start : start + width]
+            scores, ends = self.advance(texts)
+            for column, start in enumerate(group):
+                size = min(width, len(word) - start)
+                own, score = ends[: size + 1, column], scores[: size + 1, column]
+                if start == 0:
+                    last[: size + 1], best[: size + 1] = own, score
+                    continue
+                line = np.arange(LEAD - self.longest, LEAD + 1)
+                ahead = best[start + line] - score[line]
+                if (own[line] != last[start + line]).any() or np.ptp(ahead) > 1e-6:
+                    begin, end = start + line[0], start + size
+                    text, known = word[None, begin:end], (best[start + line] - best[begin], last[start + line])
+                    key = b"".join(x.tobytes() for x in (text, *known))
+                    if key not in walked:
+                        walked[key] = self.advance(text, (known[0][:, None], known[1][:, None]))
+                    best[begin : end + 1] = best[begin] + walked[key][0][:, 0]
+                    last[begin : end + 1] = walked[key][1][:, 0]
+                else:
+                    last[start + LEAD : start + size + 1] = own[LEAD:]
+                    best[start + LEAD : start + size + 1] = score[LEAD:] + ahead[-1]
+        found, at = [], len(word)
+        while at:
+            found.append(last[at])
+            at -= self.lengths[last[at]]
+        return np.array(found[::-1], np.int32)
+
 
 class Encoder:
     """Encodes texts batch by batch and remembers the words it has seen."""
@@ -183,6 +244,13 @@ class Encoder:
         by_length = np.argsort(lengths, kind="stable")
         for group in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
             length = lengths[group[0]]
+            if length > 2 * (LEAD + STRETCH):
+                for word in group:
+                    found = self.table.segment_long(points[starts[word] : starts[word] + length])
+                    new_keys.append(keys[word : word + 1])
+                    new_tokens.append(found)
+                    new_counts.append(np.array([len(found)]))
+                continue
             for part in np.array_split(group, len(group) * length // 400_000 + 1):
                 words = points[starts[part][:, None] + np.arange(length)]
                 found, counts = self.single(words[:, 0]) if length == 1 else self.table.segment(words)
@@ -220,7 +288,7 @@ class Encoder:
             cut[begins[begins < len(points)]] = True
             starts = np.flatnonzero(cut)
             lengths = np.diff(np.r_[starts, len(points)])
-            keys = word_keys(points, starts, lengths)
+            keys = SpanHashes(points)(starts, starts + lengths)
             distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
             at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
             new = self.keys[at] != distinct if len(self.keys) else np.ones(len(distinct), bool)
@@ -237,18 +305,6 @@ class Encoder:
         return np.concatenate(tokens), np.cumsum(np.concatenate(sizes))
 
 
-def word_keys(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word, built up by all words side by side."""
-    keys = lengths.astype(np.uint64)
-    rows = np.arange(len(starts))
-    step = 0
-    while len(rows):
-        keys[rows] = _scramble(keys[rows] * _BASE + points[starts[rows] + step])
-        step += 1
-        rows = rows[lengths[rows] > step]
-    return keys
-
-
 def decode(table: PieceTable, tokens: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Texts of id sequences; ``starts`` has one entry more than sequences."""
     begin, size = table.text_ends[tokens], np.diff(table.text_ends)[tokens]

@@ -101,6 +101,20 @@ def test_pieces_equal_the_library(unigram):
     assert pieces.decode(table, tokens, starts).to_pylist() == texts
 
 
+def test_very_long_words_equal_the_library():
+    library = pytest.importorskip("sentencepiece")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    model = pieces.read_model()
+    draw = random.Random(7)
+    letters = "".join(draw.choice("aeintsrhldou") for _ in range(200_000))
+    texts = [letters, letters[:2561], letters[:2560] + " x", "a" * 9001, "=" * 5003, "abcde" * 1500, "ABCDEFGHIJKLMNOP0123456789+/" * 300, " " * 4000 + "end"]
+    tokens, starts = pieces.Encoder(pieces.PieceTable(model)).encode(pa.array(texts))
+    theirs = library.SentencePieceProcessor(model_proto=model)
+    for text, a, b in zip(texts, starts, starts[1:]):
+        assert tokens[a:b].tolist() == theirs.encode(text)
+
+
 def test_encoding_keeps_columns_and_marks_what_does_not_decode(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
