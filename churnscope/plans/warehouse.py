@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.constants import AS_OF
-from churnscope.operators import feedback, monitoring, reports, rollups, scores
+from churnscope.operators import feedback, monitoring, reports, revenue, rollups, scores
 from churnscope.operators.evaluation import auc_by_group, retention_lift as _retention_lift
 from churnscope.sources.sinks import publish_report, write_json_record, write_report, write_table
 from churnscope.sources.warehouse import read_table, read_warehouse
@@ -208,6 +208,11 @@ def revenue_at_risk(spark: SparkSession, location: str) -> DataFrame:
     return reports.revenue_at_risk(feature_table(spark, location), latest_churn_predictions(spark, location))
 
 
+def recurring_revenue_bridge(spark: SparkSession, location: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """How recurring revenue moved from each month's start to its end, per customer segment, for finance."""
+    return revenue.revenue_bridge(read_table(spark, location, "customers"), read_table(spark, location, "billing"), as_of)
+
+
 def score_drift_by_version(spark: SparkSession, location: str) -> DataFrame:
     """Shift of the logged scores from each model version to the next, per decile, to see drift before tiers are reset."""
     return monitoring.score_drift(read_table(spark, location, "churn_predictions"))

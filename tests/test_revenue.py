@@ -1,8 +1,13 @@
-"""Revenue at risk on hand-made customers: missing, credit and out-of-range values."""
+"""Revenue reports on hand-made customers: missing, credit and out-of-range values; price changes."""
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from churnscope.operators.reports import revenue_at_risk
+from churnscope.operators.revenue import revenue_bridge
+from churnscope.sources.schemas import BILLING, CUSTOMERS
 
 
 def test_revenue_at_risk(spark):
@@ -25,3 +30,17 @@ def test_revenue_at_risk(spark):
     got = {r.customer_segment: tuple(r)[2:] for r in revenue_at_risk(features, scores).collect()}
     assert got["smb"] == (5, 147.0, 140.0, 120.0, 100.0)
     assert got[None] == (1, None, None, None, None)
+
+
+def test_revenue_bridge_adds_up(spark):
+    day = dt.datetime
+    people = [("a", day(2024, 1, 1), None), ("b", day(2024, 1, 1), day(2024, 2, 1)), ("c", day(2024, 1, 9), None), ("d", day(2024, 1, 1), None)]
+    blank = dict.fromkeys(CUSTOMERS.names)
+    customers = [blank | {"customer_id": i, "created_at": c, "churned_at": x, "customer_segment": "smb"} for i, c, x in people]
+    versions = [("a", 10.0, day(2024, 1, 1)), ("a", 12.5, day(2024, 1, 20)), ("a", 11.0, day(2024, 2, 1)), ("a", None, day(2024, 2, 5)), ("b", 7.0, day(2024, 1, 5)), ("c", 3.0, day(2024, 5, 5))]
+    billing = [dict.fromkeys(BILLING.names) | {"customer_id": i, "monthly_charges": p, "updated_at": u} for i, p, u in versions]
+    found = revenue_bridge(
+        spark.createDataFrame(customers + customers[:1], CUSTOMERS), spark.createDataFrame(billing, BILLING), day(2024, 3, 1)
+    ).orderBy("month").collect()
+    assert [tuple(r)[2:] for r in found] == [tuple(map(Decimal, row)) for row in ((17, 3, 1, 0, 7, 14), (14, 0, 0, 0, 0, 14))]
+    assert revenue_bridge(spark.createDataFrame(customers, CUSTOMERS), spark.createDataFrame([], BILLING)).count() == 0

@@ -28,6 +28,7 @@ CASES = [
     (W.retention_lift, Q.RETENTION_LIFT_SQL),
     (W.signup_cohort_retention, Q.SIGNUP_COHORT_RETENTION_SQL),
     (W.support_before_churn, Q.SUPPORT_BEFORE_CHURN_SQL),
+    (W.recurring_revenue_bridge, Q.RECURRING_REVENUE_BRIDGE_SQL),
 ]
 
 
