@@ -6,11 +6,11 @@ does not multiply one by the other.  Every roll-up ends hash-partitioned on
 ``customer_id``; the five left joins that assemble the feature table then
 line up on that partitioning instead of shuffling again.
 
-Skew: one account may hold a large share of the login rows.  Login rows are
-first de-duplicated and reduced to one row per (customer, session), a
+Skew: one account may hold a large share of the login rows.  Recent login rows
+are first de-duplicated and reduced to one row per (customer, session), a
 shuffle keyed by the session as well as the customer, so a hot customer is
-spread over many tasks.  Only the per-session rows reach the final
-``customer_id`` aggregate, and that aggregate combines map-side.
+spread over many tasks.  Only the per-session rows and the times of older
+logins reach the final ``customer_id`` aggregate, and it combines map-side.
 """
 
 from __future__ import annotations
@@ -103,28 +103,35 @@ def support_rollup(tickets: DataFrame, as_of: _dt.datetime) -> DataFrame:
 def engagement_rollup(logins: DataFrame, as_of: _dt.datetime, days: int = 30) -> DataFrame:
     """Recent sessions, their mean duration and the last activity of any age.
 
-    Rows equal in (session_id, created_at) are copies and count once.  The
-    rows are clustered by (customer_id, session_id) once; the record-level
+    Rows equal in (session_id, created_at) are copies and count once.  Only the
+    recent rows are clustered by (customer_id, session_id); the record-level
     de-duplication and the per-session reduction then both run inside those
-    partitions without another exchange.
+    partitions without another exchange.  Of older rows only the latest time
+    counts, so they combine map-side to one row per customer and task.
     """
     since = _days_before(as_of, days)
-    rows = logins.filter(F.col("created_at") <= ts_literal(as_of)).select(
-        "customer_id", "session_id", "created_at", "session_duration_mins"
-    )
+    rows = logins.filter(F.col("created_at") <= ts_literal(as_of))
     records = (
-        rows.repartition("customer_id", "session_id")
+        rows.filter(F.col("created_at") >= since)
+        .select("customer_id", "session_id", "created_at", "session_duration_mins")
+        .repartition("customer_id", "session_id")
         .groupBy("customer_id", "session_id", "created_at")
         .agg(F.first("session_duration_mins", ignorenulls=True).alias("_dur"))
     )
-    recent = F.col("created_at") >= since
     per_session = records.groupBy("customer_id", "session_id").agg(
-        F.max(recent.cast("int")).alias("_recent"),
-        F.sum(F.when(recent, F.col("_dur"))).alias("_dur_sum"),
-        F.count(F.when(recent, F.col("_dur"))).alias("_dur_n"),
+        F.sum("_dur").alias("_dur_sum"),
+        F.count("_dur").alias("_dur_n"),
         F.max("created_at").alias("_last"),
     )
-    agg = per_session.groupBy("customer_id").agg(
+    older = rows.filter(F.col("created_at") < since).select(
+        "customer_id",
+        F.lit(0).alias("_recent"),
+        F.lit(None).cast("double").alias("_dur_sum"),
+        F.lit(0).cast("long").alias("_dur_n"),
+        F.col("created_at").alias("_last"),
+    )
+    recent = per_session.select("customer_id", F.lit(1).alias("_recent"), "_dur_sum", "_dur_n", "_last")
+    agg = recent.unionByName(older).groupBy("customer_id").agg(
         F.sum("_recent").cast("long").alias("num_logins_30d"),
         F.sum("_dur_sum").alias("_dur_sum"),
         F.sum("_dur_n").alias("_dur_n"),

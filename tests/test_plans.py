@@ -52,3 +52,14 @@ def test_ranked_reports_use_range_partitioning(spark, small_dir):
     assert "LogicalRDD" in lineage
     plan = _plan(ranked)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_only_recent_logins_are_clustered_by_session(spark, small_dir):
+    from churnscope.constants import AS_OF
+    from churnscope.operators.rollups import engagement_rollup
+    from churnscope.sources.warehouse import read_table
+
+    rolled = engagement_rollup(read_table(spark, small_dir, "login_sessions"), AS_OF)
+    plan = rolled._jdf.queryExecution().optimizedPlan().toString()
+    # older rows would fill the tasks' memory, though only their latest time counts
+    assert ">= 2024-12-02 00:00:00" in plan.split("RepartitionByExpression")[1].split("Relation")[0]
