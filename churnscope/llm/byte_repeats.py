@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.repeats import LAST, Windows, remove_repeats, suffix_rows
+from churnscope.llm.repeats import LAST, Windows, remove_repeats, suffix_order
 from churnscope.llm.texts import read_table
 
 LENGTH = 50
@@ -26,20 +26,28 @@ def byte_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, starts + 1, offsets
 
 
-def prefix_groups(data: np.ndarray, left: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
-    """Number of each suffix's group: suffixes of a group share their first ``length`` bytes."""
-    order = np.empty(len(rows), np.int64)
-    order[rows] = np.arange(len(rows))
-    new = np.r_[True, data[order][1:] != data[order][:-1]][: len(rows)]
+def prefix_groups(data: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """Number of each suffix's group: suffixes of a group share their first ``length`` bytes.
+
+    Sorting the suffixes already groups them by a shorter prefix; the expansion starts there.
+    """
+    present = np.bincount(data, minlength=256) > 0
+    symbols = np.cumsum(present)[data]
+    order, rank, shared = suffix_order(symbols, left, int(present.sum()).bit_length(), length)
+    if not shared:
+        rank, shared = symbols, 1
+    rows = np.empty(len(order), np.int32)
+    rows[order] = np.arange(len(order), dtype=np.int32)
+    rank, rest = rank[order], left[order]
+    new = np.r_[True, (rank[1:] != rank[:-1]) | (rest[1:] < shared)][: len(rows)]
     # the row that each row extends by a byte to the left; past a segment's end there is none
-    extends = np.where(left[order] > 1, rows[np.minimum(order + 1, len(rows) - 1)], -1)
     open_rows = np.flatnonzero(~new)
-    for _ in range(1, length):
-        group = np.cumsum(new)
-        a, b = extends[open_rows], extends[open_rows - 1]
+    a, b = (np.where(rest[r] > 1, rows[np.minimum(order[r] + 1, len(rows) - 1)], -1) for r in (open_rows, open_rows - 1))
+    for _ in range(shared, length):
+        group = np.cumsum(new, dtype=np.int32)
         parted = (a < 0) | (b < 0) | (group[a] != group[b])
         new[open_rows[parted]] = True
-        open_rows = open_rows[~parted]
+        open_rows, a, b = open_rows[~parted], a[~parted], b[~parted]
     return np.cumsum(new)[rows] - 1
 
 
@@ -49,8 +57,7 @@ def earliest_documents(
     """Least document that has the window starting at each byte."""
     owner = np.repeat(np.arange(len(words) - 1), np.diff(words))
     left = words[1:][owner] - starts
-    rows = suffix_rows(data.astype(np.int64) + 1, left, 9, int(np.diff(words).max(initial=1)))
-    group = prefix_groups(data, left, rows, LENGTH)
+    group = prefix_groups(data, left, LENGTH)
     least = np.full(len(data) + 1, LAST)
     whole = left >= LENGTH
     np.minimum.at(least, group[whole], first[owner[whole]])
@@ -75,7 +82,7 @@ def remove_earlier_bytes(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if it has at least ``LENGTH`` bytes.  Null texts count as empty; null keys come
     after all others; documents of equal key are not earlier than each other.
     """
-    kind = Windows(LENGTH, GRAM, byte_tokens, earliest_documents, lambda first, often: first)
+    kind = Windows(LENGTH, GRAM, byte_tokens, earliest_documents, lambda first, often: first, bytewise=True)
     return remove_repeats(rows, key, kind, keep_rest, "n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from churnscope.llm.texts import SpanHashes, byte_view, pieces
 
 BLOCK_BYTES = 8 << 20
+INDEX_BYTES = 1 << 20  # of segments in one index; those of one anchor stay together
 COMMON = 50_000  # occurrences from which an anchor's windows are dealt one by one
 LAST = np.iinfo(np.int64).max
 
@@ -41,7 +42,8 @@ class Windows:
     occurrences; it returns, for every token, the least document number that lets a
     window starting there count as a repeat: any document above it has one.
     ``alone`` gives that number for segments that no other segment resembles, from
-    their first document and their number of occurrences.
+    their first document and their number of occurrences.  With ``bytewise`` every
+    byte is a token.
     """
 
     length: int
@@ -49,6 +51,11 @@ class Windows:
     tokens: Callable
     judge: Callable
     alone: Callable
+    bytewise: bool = False
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> SpanHashes:
+        """Hashes of spans of tokens."""
+        return SpanHashes(data if self.bytewise else SpanHashes(data)(starts, ends))
 
 
 def anchor_runs(hashes: SpanHashes, words: np.ndarray, kind: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +135,7 @@ def repeated_spans(texts: DataFrame, blocks: int, kind: Windows) -> DataFrame:
         keys = [np.zeros(0, np.uint64)]
         for _, _, data, offsets in pieces(unpack_texts(table)[0].column("text")):
             starts, ends, words = kind.tokens(data, offsets)
-            keys.append(anchor_runs(SpanHashes(SpanHashes(data)(starts, ends)), words, kind)[2])
+            keys.append(anchor_runs(kind.hashes(data, starts, ends), words, kind)[2])
         keys = np.concatenate(keys)
         bucket = ((keys >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
@@ -166,7 +173,7 @@ def repeated_spans(texts: DataFrame, blocks: int, kind: Windows) -> DataFrame:
         passed = token = 0
         for row, end, data, offsets in pieces(chosen.column("text")):
             starts, ends, words = kind.tokens(data, offsets)
-            hashes = SpanHashes(SpanHashes(data)(starts, ends))
+            hashes = kind.hashes(data, starts, ends)
             first, count, anchor = anchor_runs(hashes, words, kind)
             mine = slice(*np.searchsorted(runs, [passed, passed + len(first)]))
             pick, single = runs[mine].astype(np.int64) - passed, common[mine]
@@ -207,13 +214,15 @@ def repeated_spans(texts: DataFrame, blocks: int, kind: Windows) -> DataFrame:
         earliest, often = np.full(len(first), LAST), np.bincount(segment, minlength=len(first))
         np.minimum.at(earliest, segment, documents)
         limit = np.repeat(kind.alone(earliest, often), np.diff(words))
-        # only segments that share an anchor but differ need the index
+        # only segments that share an anchor but differ need the index; anchors share it up to a size that sorts fast
         _, group, members = np.unique(packed(table, "anchors", np.uint32)[first], return_inverse=True, return_counts=True)
         differ = np.flatnonzero(members[group] > 1)
-        if len(differ):
-            some, edges = gather(data, offsets[differ], sizes[differ]), np.r_[0, np.cumsum(sizes[differ])]
-            limit[gather(np.arange(len(limit)), words[differ], np.diff(words)[differ])] = kind.judge(
-                some, *kind.tokens(some, edges), earliest[differ], often[differ]
+        differ = differ[np.argsort(group[differ], kind="stable")]
+        filled = np.cumsum(np.bincount(group[differ], sizes[differ], len(members)))[group[differ]] // INDEX_BYTES
+        for part in np.split(differ, np.flatnonzero(np.diff(filled)) + 1) if len(differ) else []:
+            some, edges = gather(data, offsets[part], sizes[part]), np.r_[0, np.cumsum(sizes[part])]
+            limit[gather(np.arange(len(limit)), words[part], np.diff(words)[part])] = kind.judge(
+                some, *kind.tokens(some, edges), earliest[part], often[part]
             )
         # every window of every occurrence, as (occurrence, window)
         windows = np.diff(words) - kind.length + 1
@@ -277,26 +286,41 @@ def remove_repeats(rows: DataFrame, key: str, kind: Windows, finish: Callable, k
     )
 
 
-def suffix_rows(symbols: np.ndarray, left: np.ndarray, bits: int, longest: int) -> np.ndarray:
-    """Row of every suffix in sorted order; ``left`` counts the symbols up to the end of its segment.
+def suffix_order(symbols: np.ndarray, left: np.ndarray, bits: int, longest: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Suffixes sorted by their first ``longest`` symbols at least; ``left`` counts the symbols up to the end of a segment.
 
     Ranks of short prefixes are joined into ranks of prefixes twice as long.
     Suffixes equal up to their segments' ends keep the order of the segments.
+    Also returns the ranks before the last step and the length of their prefixes (0: no step was needed).
     """
-    span = 63 // bits
+    span, known = 63 // bits, 0
     key = np.zeros(len(symbols), np.uint64)
     for i in range(span):
         key <<= np.uint64(bits)
-        key[: len(key) - i] |= np.where(left[: len(key) - i] > i, symbols[i:], 0).astype(np.uint64)
-    while True:
-        order = np.argsort(key, kind="stable")
+        rest = max(len(key) - i, 0)
+        key[:rest] |= np.where(left[:rest] > i, symbols[i:], 0).astype(np.uint64)
+    order = np.argsort(key, kind="stable" if span >= longest else None)
+    rank = np.zeros(len(key), np.int64)
+    width = np.uint64(len(key).bit_length())
+    while span < longest:
+        key = key[order]
         rank = np.empty(len(key), np.int64)
-        rank[order] = np.cumsum(np.r_[False, key[order][1:] != key[order][:-1]][: len(key)])
-        if span >= longest:
-            rows = np.empty(len(key), np.int64)
-            rows[order] = np.arange(len(key))
-            return rows
+        rank[order] = np.cumsum(np.r_[False, key[1:] != key[:-1]][: len(key)])
         after = np.zeros(len(key), np.int64)
-        after[: len(key) - span] = np.where(left[: len(key) - span] > span, rank[span:] + 1, 0)
-        key = (rank * (len(key) + 1) + after).astype(np.uint64)
-        span *= 2
+        rest = max(len(key) - span, 0)
+        after[:rest] = np.where(left[:rest] > span, rank[span:] + 1, 0)
+        key = (rank.astype(np.uint64) << width) | after.astype(np.uint64)
+        if 3 * width <= 64:  # sorting the places along with the keys is much faster than an indirect sort
+            order = (np.sort((key << width) | np.arange(len(key), dtype=np.uint64)) & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64)
+        else:
+            order = np.argsort(key, kind="stable")
+        known, span = span, 2 * span
+    return order, rank, known
+
+
+def suffix_rows(symbols: np.ndarray, left: np.ndarray, bits: int, longest: int) -> np.ndarray:
+    """Row of every suffix in sorted order."""
+    order = suffix_order(symbols, left, bits, longest)[0]
+    rows = np.empty(len(order), np.int64)
+    rows[order] = np.arange(len(order))
+    return rows

@@ -91,7 +91,8 @@ class SpanHashes:
         n = len(tokens)
         self.back = powers(n + 1, pow(_ODD, -1, 1 << 64))
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(mix(tokens.astype(np.uint64) + np.uint64(1)) * powers(n), out=self.sums[1:])
+        mixed = mix(np.arange(1, 257))[tokens] if tokens.dtype == np.uint8 else mix(tokens.astype(np.uint64) + np.uint64(1))
+        np.cumsum(mixed * powers(n), out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])

@@ -76,3 +76,23 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert word_repeats.remove_repeated_passages(none).count() == 0
     assert byte_repeats.remove_earlier_bytes(none).count() == 0
+
+
+def test_large_shards_are_indexed_in_parts(spark, monkeypatch):
+    # made-up letters: each pair of documents shares 40 of them, too few for a repeat but enough for an equal anchor
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 500, raising=False)
+    draw = random.Random(6)
+
+    def letters(n):
+        return "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+
+    rows = [(2 * i + side, letters(30) + shared + letters(30)) for i in range(100) for shared in [letters(40)] for side in (0, 1)]
+
+    def judge(data, starts, ends, words, first, often):
+        assert len(data) < 1500, "one index holds the segments of many anchors"
+        return byte_repeats.earliest_documents(data, starts, ends, words, first, often)
+
+    kind = repeats.Windows(byte_repeats.LENGTH, byte_repeats.GRAM, byte_repeats.byte_tokens, judge, lambda first, often: first)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = repeats.remove_repeats(frame, "doc_id", kind, byte_repeats.keep_rest, "n_bytes long, n_removed long, n_spans long, kept binary")
+    assert [r.n_removed for r in found.collect()] == [0] * 200
