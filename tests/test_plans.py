@@ -54,12 +54,9 @@ def test_ranked_reports_use_range_partitioning(spark, small_dir):
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
 
-def test_only_recent_logins_are_clustered_by_session(spark, small_dir):
-    from churnscope.constants import AS_OF
-    from churnscope.operators.rollups import engagement_rollup
-    from churnscope.sources.warehouse import read_table
-
-    rolled = engagement_rollup(read_table(spark, small_dir, "login_sessions"), AS_OF)
-    plan = rolled._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize("job", [W.feature_table, W.customer_360_view], ids=lambda j: j.__name__)
+def test_only_recent_logins_are_clustered_by_session(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    clustered = [part.split("Relation")[0] for part in plan.split("RepartitionByExpression")[1:] if "session_id" in part.split("\n")[0]]
     # older rows would fill the tasks' memory, though only their latest time counts
-    assert ">= 2024-12-02 00:00:00" in plan.split("RepartitionByExpression")[1].split("Relation")[0]
+    assert clustered and all(">= 2024-12-02 00:00:00" in part for part in clustered)
