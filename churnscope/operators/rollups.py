@@ -2,9 +2,9 @@
 
 Each child table is de-duplicated and aggregated on its own before it is
 joined to the customers, so a customer with many tickets and many logins
-does not multiply one by the other.  Every roll-up ends hash-partitioned on
-``customer_id``; the five left joins that assemble the feature table then
-line up on that partitioning instead of shuffling again.
+does not multiply one by the other.  The roll-ups are stacked and merged to
+one row per customer, which a single left join adds to the customers: every
+join and aggregate that shares a task holds memory of its own until the task ends.
 
 Skew: one account may hold a large share of the login rows.  Recent login rows
 are first de-duplicated and reduced to one row per (customer, session), a
@@ -16,8 +16,9 @@ logins reach the final ``customer_id`` aggregate, and it combines map-side.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.constants import AS_OF, CATEGORY_COLUMNS
@@ -63,11 +64,22 @@ def distinct_customers(customers: DataFrame) -> DataFrame:
 
     Rows equal in customer_id are exact copies, so a plain ``distinct``
     removes them; it hashes whole rows, where keeping the first row per id
-    would need a sort-based aggregate for the text columns.  Clustering by
-    customer_id first serves both the de-duplication and the joins that
-    follow, with a single exchange.
+    would need a sort-based aggregate for the text columns.  The copies go
+    before the rows are clustered by customer_id, so that the tasks which join
+    the customers do not hold the hashed rows as well.
     """
-    return clean_categories(customers.repartition("customer_id").distinct())
+    return clean_categories(customers.distinct())
+
+
+def _latest_charges() -> list[Column]:
+    """Aggregates that take the billing values from the row with the greatest ``updated_at``.
+
+    Rows equal in (customer_id, updated_at) are copies, so taking each value
+    from the latest row column by column gives one consistent row; fixed-width
+    buffers keep this a hash aggregate.
+    """
+    values = ["monthly_charges", "total_charges", "contract_months_remaining"]
+    return [F.max_by(c, "updated_at").alias(c) for c in values]
 
 
 def latest_billing(billing: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
@@ -78,13 +90,7 @@ def latest_billing(billing: DataFrame, as_of: _dt.datetime | None = None) -> Dat
     """
     if as_of is not None:
         billing = billing.filter(F.col("updated_at") <= ts_literal(as_of))
-    # rows equal in (customer_id, updated_at) are copies, so taking each value
-    # from the latest row column by column gives one consistent row; fixed-width
-    # buffers keep this a hash aggregate
-    values = ["monthly_charges", "total_charges", "contract_months_remaining"]
-    return billing.groupBy("customer_id").agg(
-        *[F.max_by(c, "updated_at").alias(c) for c in values], F.max("updated_at").alias("updated_at")
-    )
+    return billing.groupBy("customer_id").agg(*_latest_charges(), F.max("updated_at").alias("updated_at"))
 
 
 def support_rollup(tickets: DataFrame, as_of: _dt.datetime) -> DataFrame:
@@ -175,6 +181,25 @@ def churn_label(churned_at, as_of: _dt.datetime):
     return F.when(churned_at <= ts_literal(as_of), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def customer_activity(wh: Warehouse, as_of: _dt.datetime) -> DataFrame:
+    """Billing, support, engagement, spend and NPS figures of every customer_id, in one row each.
+
+    A roll-up has one row per customer and leaves the others' columns NULL, so
+    the maximum of a column is its value.  Billing versions are stacked as they
+    are: the same aggregate picks the latest.
+    """
+    rolled_up = [
+        support_rollup(wh.support_tickets, as_of),
+        engagement_rollup(wh.login_sessions, as_of),
+        transaction_rollup(wh.customer_transactions, as_of),
+        nps_rollup(wh.nps_responses, as_of),
+    ]
+    figures = [c for part in rolled_up for c in part.columns if c != "customer_id"]
+    billing = wh.billing.filter(F.col("updated_at") <= ts_literal(as_of))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rolled_up, billing)
+    return stacked.groupBy("customer_id").agg(*_latest_charges(), *[F.max(c).alias(c) for c in figures])
+
+
 def feature_base(wh: Warehouse, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """One row per customer with tenure, billing, support, engagement, spend, NPS and label.
 
@@ -184,13 +209,7 @@ def feature_base(wh: Warehouse, as_of: _dt.datetime = AS_OF) -> DataFrame:
     customers = distinct_customers(wh.customers).select(
         "customer_id", *CATEGORY_COLUMNS, "num_products", "created_at", "churned_at"
     )
-    joined = (
-        customers.join(latest_billing(wh.billing, as_of), "customer_id", "left")
-        .join(support_rollup(wh.support_tickets, as_of), "customer_id", "left")
-        .join(engagement_rollup(wh.login_sessions, as_of), "customer_id", "left")
-        .join(transaction_rollup(wh.customer_transactions, as_of), "customer_id", "left")
-        .join(nps_rollup(wh.nps_responses, as_of), "customer_id", "left")
-    )
+    joined = customers.join(customer_activity(wh, as_of), "customer_id", "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         "customer_id",

@@ -60,3 +60,9 @@ def test_only_recent_logins_are_clustered_by_session(spark, small_dir, job):
     clustered = [part.split("Relation")[0] for part in plan.split("RepartitionByExpression")[1:] if "session_id" in part.split("\n")[0]]
     # older rows would fill the tasks' memory, though only their latest time counts
     assert clustered and all(">= 2024-12-02 00:00:00" in part for part in clustered)
+
+
+def test_figures_reach_the_customers_through_one_join(spark, small_dir):
+    plan = W.feature_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # joins that share a task all hold memory until it ends
+    assert plan.count("Join LeftOuter") == 1
