@@ -13,15 +13,14 @@ def latest_predictions(predictions: DataFrame, customers: DataFrame) -> DataFram
 
     ``max_by`` over ``scored_at`` is a plain aggregate (map-side combined);
     copies in the log have equal values, so the winner is well defined.
-    Unknown customers are removed with a semi join against the distinct
-    customer ids.
+    Unknown customers are removed with a semi join against the customer ids,
+    in which repeated ids do no harm.
     """
     scored = predictions.filter(F.col("churn_probability").isNotNull())
     latest = scored.groupBy("customer_id").agg(
         F.max_by(F.struct("churn_probability", "model_version", "scored_at"), F.col("scored_at")).alias("_p")
     )
-    known = customers.select("customer_id").distinct()
-    return latest.join(known, "customer_id", "left_semi").select(
+    return latest.join(customers.select("customer_id"), "customer_id", "left_semi").select(
         "customer_id",
         F.col("_p.churn_probability").alias("churn_probability"),
         F.col("_p.model_version").alias("model_version"),

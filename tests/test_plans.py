@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from churnscope.plans import exports as X
@@ -66,3 +68,10 @@ def test_figures_reach_the_customers_through_one_join(spark, small_dir):
     plan = W.feature_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # joins that share a task all hold memory until it ends
     assert plan.count("Join LeftOuter") == 1
+
+
+def test_customer_copies_are_gone_before_the_join(spark, small_dir):
+    plan = W.customer_360_view(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # the tasks that join the customers hash neither their rows nor the ids that scores are checked against
+    assert not re.search(r"RepartitionByExpression \[customer_id#\d+\]", plan)
+    assert "Aggregate" not in plan.split("Join LeftSemi")[1]
