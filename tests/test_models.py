@@ -103,6 +103,16 @@ def test_warehouse_customers_are_encoded_and_scored_with_saved_state(spark, smal
     assert scored.filter("churn_probability between 0 and 1").count() == scored.count()
 
 
+def left_joins(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
+
+
+def test_encoded_customers_get_their_figures_in_one_join(spark, small_dir, trained):
+    model_dir, _ = trained
+    # joins that share a task all hold memory until it ends
+    assert left_joins(PM.encode_warehouse_customers(spark, small_dir, model_dir)) == 1
+
+
 def logged(spark, log):
     return VersionedTable(spark, log).read_newest_by("model_version", CHURN_PREDICTIONS)
 
