@@ -113,6 +113,14 @@ def test_encoded_customers_get_their_figures_in_one_join(spark, small_dir, train
     assert left_joins(PM.encode_warehouse_customers(spark, small_dir, model_dir)) == 1
 
 
+def test_scored_customers_get_their_figures_in_one_join(spark, small_dir, trained, tmp_path, monkeypatch):
+    model_dir, _ = trained
+    scored, score = [], M.TrainedModel.score
+    monkeypatch.setattr(M.TrainedModel, "score", lambda model, customers: scored.append(customers) or score(model, customers))
+    PM.score_warehouse_customers(spark, small_dir, model_dir, str(tmp_path / "log"))
+    assert [left_joins(customers) for customers in scored] == [1]
+
+
 def logged(spark, log):
     return VersionedTable(spark, log).read_newest_by("model_version", CHURN_PREDICTIONS)
 
